@@ -188,3 +188,29 @@ ENRICH_RATINGS_SQL = (
     "WITH " + PREPARE_CTES + "SELECT r.user_id, r.movie_id, r.rating, r.ts, c.title, c.genres "
     "FROM current_ratings r LEFT JOIN movie_catalog c ON r.movie_id = c.movie_id"
 )
+
+
+def validate_rating_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined feed rows with their reject reason (stored table)."""
+    return prepared_split(spark, data_dir).quarantine
+
+
+def current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R: one current valid rating per (user, movie) (stored table)."""
+    return prepared_split(spark, data_dir).ratings
+
+
+def stratified_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded, stratified 10% holdout of R, before cold-start repair."""
+    return stratified_holdout(prepared_split(spark, data_dir).ratings, seed=1, p=0.1)
+
+
+def cold_start_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout split after moving cold-start rows back into training."""
+    table = prepared_split(spark, data_dir).table
+    return table.select("user_id", "movie_id", "rating", "ts", "split", "moved")
+
+
+def build_train_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, enriched and repaired training and holdout rows."""
+    return prepared_split(spark, data_dir).split_rows()
