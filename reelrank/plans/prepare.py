@@ -63,7 +63,8 @@ def enrich_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     execution broadcasts the catalogue when its measured size is small and
     otherwise sort-merges with skew splitting of hot movies.
     """
-    return ratings.join(catalog.select("movie_id", "title", "genres"), "movie_id", "left")
+    joined = ratings.join(catalog.select("movie_id", "title", "genres"), "movie_id", "left")
+    return joined.select(*ratings.columns, "title", "genres")
 
 
 def build_split(
@@ -202,7 +203,8 @@ def current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded, stratified 10% holdout of R, before cold-start repair."""
-    return stratified_holdout(prepared_split(spark, data_dir).ratings, seed=1, p=0.1)
+    split = stratified_holdout(prepared_split(spark, data_dir).ratings, seed=1, p=0.1)
+    return split.select("user_id", "movie_id", "rating", "ts", "stratum", "split")
 
 
 def cold_start_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
