@@ -12,7 +12,7 @@ import os
 import pytest
 
 from conftest import assert_matches_sql, data_root
-from reelrank.plans import features, models, prepare, profiles, tuning
+from reelrank.plans import features, ingest, models, prepare, profiles, tuning
 
 CASES = {
     "validate_rating_events": (prepare.validate_rating_events_job, prepare.VALIDATE_RATING_EVENTS_SQL),
@@ -69,6 +69,11 @@ CASES = {
     "cv_user_lambda": (tuning.cv_user_lambda, tuning.CV_USER_LAMBDA_SQL),
     "cv_movie_lambda": (tuning.cv_movie_lambda, tuning.CV_MOVIE_LAMBDA_SQL),
     "cv_error_curve": (tuning.cv_error_curve, tuning.CV_ERROR_CURVE_SQL),
+    "scan_ratings": (ingest.scan_ratings, ingest.SCAN_RATINGS_SQL),
+    "scan_movies": (ingest.scan_movies, ingest.SCAN_MOVIES_SQL),
+    "triplet_export_round_trip": (ingest.triplet_export_round_trip, ingest.TRIPLET_EXPORT_ROUND_TRIP_SQL),
+    "upsert_movie_catalog": (ingest.upsert_movie_catalog, ingest.UPSERT_MOVIE_CATALOG_SQL),
+    "feed_quality_report": (ingest.feed_quality_report, ingest.FEED_QUALITY_REPORT_SQL),
 }
 
 
