@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -76,6 +77,8 @@ def _cell(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
