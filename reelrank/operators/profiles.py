@@ -36,35 +36,35 @@ def user_mean_rating(train: DataFrame) -> DataFrame:
 def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """``bin, lower, upper, n`` for ``bins`` equal-width bins of ``col``.
 
-    The bounds are one aggregate row joined by broadcast to the values; the
-    bin counts are a grouped count with at most ``bins`` groups.
+    The two bounds come back to the driver as one aggregate row and enter
+    the bin expression as literals; the bin counts are a grouped count with
+    at most ``bins`` groups, joined to the ``bins`` edge rows.
     """
     spark = values.sparkSession
     x = values.select(F.round(F.col(col).cast("double"), 6).alias("x")).where(
         F.col("x").isNotNull()
     )
-    bounds = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).withColumn(
-        "w", (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    )
-    one_bin = F.col("hi") == F.col("lo")
-    raw_bin = F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1
-    bin_no = F.when(one_bin, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
-    counts = x.crossJoin(F.broadcast(bounds)).select(bin_no.alias("bin")).groupBy("bin").agg(
+    b = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    schema = "bin int, lower double, upper double, n long"
+    if b is None or b["lo"] is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = float(b["lo"]), float(b["hi"])
+    w = (hi - lo) / float(bins)
+    if hi == lo:
+        bin_no = F.lit(1)
+    else:
+        raw_bin = F.floor((F.col("x") - F.lit(lo)) / F.lit(w)) + 1
+        bin_no = F.least(raw_bin, F.lit(bins))
+    counts = x.select(bin_no.cast("int").alias("bin")).groupBy("bin").agg(
         F.count(F.lit(1)).alias("n")
     )
-    edges = (
-        spark.range(1, bins + 1)
-        .select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(bounds.where(F.col("lo").isNotNull())))
-        .select(
-            "bin",
-            (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-            (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
-        )
+    edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).select(
+        "bin",
+        (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
+        (F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper"),
     )
-    return (
-        edges.join(F.broadcast(counts), "bin", "left")
-        .select("bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    return edges.join(counts, "bin", "left").select(
+        "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
 
 
