@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,11 @@ def _newest_per_pair(
     old = state.get if state.exists else None
     best = old
     for pdf in batches:
-        top = pdf.sort_values(["ts", "received_us", "rating"]).iloc[-1]
-        cand = (int(top["ts"]), int(top["received_us"]), float(top["rating"]))
+        ts = pdf["ts"].to_numpy()
+        rec = pdf["received_us"].to_numpy()
+        rating = pdf["rating"].to_numpy()
+        i = np.lexsort((rating, rec, ts))[-1]
+        cand = (int(ts[i]), int(rec[i]), float(rating[i]))
         if best is None or cand > tuple(best):
             best = cand
     if best is None or (old is not None and tuple(best) == tuple(old)):
