@@ -42,6 +42,8 @@ from reelrank.sources.tables import RATING_EVENTS_SCHEMA
 # seven days count as on time.
 ON_TIME_DAYS = 8
 DEDUP_WATERMARK = "1 day"
+# Micro-batches between snapshots of the streamed tables.
+COMPACT_EVERY = 20
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -102,6 +104,23 @@ def _newest_per_pair(
     )
 
 
+def _latest_version(spark: SparkSession, folder: str) -> int | None:
+    """Greatest N of the complete ``v=N`` sub-folders of ``folder``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return None
+    versions = [
+        int(st.getPath().getName()[2:])
+        for st in fs.listStatus(p)
+        if st.getPath().getName().startswith("v=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(versions) if versions else None
+
+
 def _batch_path(folder: str, batch_id: int) -> str:
     return f"{folder}/batch={batch_id}"
 
@@ -109,10 +128,17 @@ def _batch_path(folder: str, batch_id: int) -> str:
 class CurrentRatingsStream:
     """Current ratings, movie statistics and Model 6 effects from the feed."""
 
-    def __init__(self, spark: SparkSession, home: str, refit_lambda: float | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        home: str,
+        refit_lambda: float | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
         self.home = home.rstrip("/")
         self.refit_lambda = refit_lambda
+        self.compact_every = compact_every
 
     @property
     def changes_path(self) -> str:
@@ -141,9 +167,63 @@ class CurrentRatingsStream:
         )
         deltas.write.mode("overwrite").parquet(_batch_path(self.movie_deltas_path, batch_id))
         changes.unpersist()
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
         if self.refit_lambda is not None:
             self.publish_effects(batch_id)
 
+    def _snapshot_path(self, name: str, version: int) -> str:
+        return f"{self.home}/snapshots/{name}/v={version}"
+
+    def _latest_snapshot(self, name: str) -> int | None:
+        return _latest_version(self.spark, f"{self.home}/snapshots/{name}")
+
+    def compact(self, version: int) -> None:
+        """Fold every change up to batch ``version`` into one snapshot per table.
+
+        Readers then take the newest snapshot plus later batches only. A
+        replayed compaction rewrites the same snapshot.
+        """
+        current = self._current_rows(upto=version)
+        current.write.mode("overwrite").parquet(self._snapshot_path("current", version))
+        stats = self._movie_sums(upto=version)
+        stats.write.mode("overwrite").parquet(self._snapshot_path("movie_stats", version))
+
+    def _current_rows(self, upto: int | None = None) -> DataFrame:
+        changes = self.spark.read.parquet(self.changes_path)
+        if upto is not None:
+            changes = changes.where(F.col("batch") <= upto)
+        v = self._latest_snapshot("current")
+        if v is not None and (upto is None or v <= upto):
+            base = self.spark.read.parquet(self._snapshot_path("current", v))
+            changes = changes.where(F.col("batch") > v).unionByName(
+                base.withColumn("batch", F.lit(v))
+            )
+        best = changes.groupBy("user_id", "movie_id").agg(
+            F.max(F.struct("batch", "ts", "received_us", "rating")).alias("b")
+        )
+        return best.select(
+            "user_id",
+            "movie_id",
+            F.col("b.rating").alias("rating"),
+            F.col("b.ts").alias("ts"),
+            F.col("b.received_us").alias("received_us"),
+        )
+
+    def _movie_sums(self, upto: int | None = None) -> DataFrame:
+        deltas = self.spark.read.parquet(self.movie_deltas_path)
+        if upto is not None:
+            deltas = deltas.where(F.col("batch") <= upto)
+        v = self._latest_snapshot("movie_stats")
+        if v is not None and (upto is None or v <= upto):
+            base = self.spark.read.parquet(self._snapshot_path("movie_stats", v))
+            deltas = deltas.where(F.col("batch") > v).unionByName(
+                base.withColumn("batch", F.lit(v))
+            )
+        return deltas.groupBy("movie_id").agg(
+            F.sum("dn").cast("bigint").alias("dn"), F.sum("dsum").alias("dsum")
+        )
+
     def run(self, feed: DataFrame, available_now: bool = True):
         """Start (or resume) the two queries; with ``available_now``, drain and stop."""
         checked = with_reject_reason(feed.select(*EVENT_COLUMNS))
@@ -182,23 +262,14 @@ class CurrentRatingsStream:
         return queries
 
     def current_ratings(self) -> DataFrame:
-        """The current-ratings table: each pair's last change."""
-        changes = self.spark.read.parquet(self.changes_path)
-        best = changes.groupBy("user_id", "movie_id").agg(
-            F.max(F.struct("batch", "ts", "received_us", "rating")).alias("b")
-        )
-        return best.select(
-            "user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts")
-        )
+        """The current-ratings table: newest snapshot plus later changes."""
+        return self._current_rows().select("user_id", "movie_id", "rating", "ts")
 
     def movie_stats(self) -> DataFrame:
         """Per movie: current pair count and mean rating, from summed deltas."""
-        deltas = self.spark.read.parquet(self.movie_deltas_path)
-        sums = deltas.groupBy("movie_id").agg(
-            F.sum("dn").cast("bigint").alias("n"), F.sum("dsum").alias("total")
-        )
-        return sums.where(F.col("n") > 0).select(
-            "movie_id", "n", (F.col("total") / F.col("n")).alias("mean_rating")
+        sums = self._movie_sums()
+        return sums.where(F.col("dn") > 0).select(
+            "movie_id", F.col("dn").alias("n"), (F.col("dsum") / F.col("dn")).alias("mean_rating")
         )
 
     def quarantine(self) -> DataFrame:
@@ -230,16 +301,8 @@ class CurrentRatingsStream:
 
     def latest_effects(self) -> DataFrame:
         """The newest published version of the effect table."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.effects_path)
-        fs = p.getFileSystem(conf)
-        versions = [
-            int(st.getPath().getName()[2:])
-            for st in fs.listStatus(p)
-            if st.getPath().getName().startswith("v=")
-        ]
-        return self.spark.read.parquet(f"{self.effects_path}/v={max(versions)}")
+        v = _latest_version(self.spark, self.effects_path)
+        return self.spark.read.parquet(f"{self.effects_path}/v={v}")
 
 
 class DailyCountsStream:
