@@ -20,6 +20,7 @@ def _zip(members: dict[str, bytes]) -> bytes:
 
 
 def test_rating_lines_accept_and_reject(spark):
+    # Made-up export lines, one for each accepted and rejected shape.
     rows = [
         ("a", 1, "userId::movieId::rating::timestamp"),
         ("a", 2, " 174::68::4::1047431908 "),
@@ -53,6 +54,7 @@ def test_rating_lines_accept_and_reject(spark):
 
 
 def test_movie_lines_keep_titles_verbatim(spark):
+    # Made-up catalogue lines with padding, empty genres and bad ids.
     rows = [
         ("m", 1, "156::Secret Comet: Part Two::Sci-Fi|War"),
         ("m", 2, "157::Tokyo Motel (1986)::"),
@@ -80,6 +82,8 @@ def test_movie_lines_keep_titles_verbatim(spark):
 
 def test_zip_members_lines_and_failures(spark):
     member = "export/ratings.dat"
+    # Made-up archives: a good one, one without a final newline, one without
+    # the member and one that is not a ZIP at all.
     archives = [
         ("good.zip", _zip({member: b"1::2::3::4\r\n\n5::6::7::8\n", "export/ratings.dat.sample": b"x\n"})),
         ("no_final_newline.zip", _zip({member: b"a\nb"})),
