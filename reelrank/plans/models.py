@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import genre_count
+from reelrank.functions.time import utc_year
 from reelrank.operators.bias import BiasModel, fit_bias_model, fit_group_effect, fit_mu, movie_stats
 from reelrank.functions.titles import release_year_sql
 from reelrank.operators.leaderboard import compare_models, leaderboard_sql, with_movie_age
@@ -192,6 +193,43 @@ def entry_regularized_rmse(spark: SparkSession, data_dir: str, lam: float = SHAR
     )
 
 
+# Shrinkage of the rating-year effect: a year holds thousands of ratings, so
+# the penalty only matters for the sparse first and last years.
+YEAR_PENALTY = 25.0
+YEAR_EFFECT_METHOD = "Regularized Movie + User + Rating Year Effect Model"
+
+
+def rating_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model 6 plus a shrunk effect of the UTC year in which a rating was given.
+
+    The year effect is fitted on Model 6's training residuals,
+    ``b_t = sum(residual) / (n_t + 25)`` per rating year, and added to Model 6's
+    holdout prediction (0 for a year without training ratings). Returns the
+    leaderboard row of this model, number 10, to compare with Model 6.
+    """
+    prep = prepared_split(spark, data_dir)
+    model = fit_bias_model(prep.train, SHARED_PENALTY, SHARED_PENALTY)
+    year = utc_year(F.col("ts")).alias("rating_year")
+    resid = model.transform(prep.train.select(*RATING_KEY, "ts")).select(
+        year, (F.col("rating") - F.col("prediction")).alias("residual")
+    )
+    years = resid.groupBy("rating_year").agg(
+        (F.sum("residual") / (F.count(F.lit(1)) + F.lit(YEAR_PENALTY))).alias("b_t")
+    )
+    scored = (
+        model.transform(prep.holdout.select(*RATING_KEY, "ts"))
+        .withColumn("rating_year", utc_year(F.col("ts")))
+        .join(years, "rating_year", "left")
+        .withColumn("prediction", F.col("prediction") + F.coalesce(F.col("b_t"), F.lit(0.0)))
+    )
+    return rmse(scored).select(
+        F.lit(10).cast("int").alias("model_no"),
+        F.lit(YEAR_EFFECT_METHOD).alias("method"),
+        F.col("rmse").cast("double"),
+        F.col("n_scored").cast("bigint"),
+    )
+
+
 # DuckDB reference statements of the model jobs.
 
 
@@ -278,3 +316,18 @@ ENTRY_REGULARIZED_RMSE_SQL = (
   (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM holdout) AS n_holdout
 FROM scored WHERE prediction IS NOT NULL"""
 )
+
+RATING_YEAR_EFFECT_SQL = f"""WITH {PREPARE_CTES},
+bi AS (SELECT movie_id, sum(rating - mu) / (count(*) + CAST(4.9 AS DOUBLE)) AS b_i
+       FROM train, mu GROUP BY movie_id),
+bu AS (SELECT user_id, sum(rating - mu - b_i) / (count(*) + CAST(4.9 AS DOUBLE)) AS b_u
+       FROM train JOIN bi USING (movie_id), mu GROUP BY user_id),
+bt AS (SELECT year(to_timestamp(ts)) AS y,
+         sum(rating - mu - b_i - b_u) / (count(*) + CAST(25.0 AS DOUBLE)) AS b_t
+       FROM train JOIN bi USING (movie_id) JOIN bu USING (user_id), mu GROUP BY 1),
+scored AS (SELECT h.rating, mu + b_i + b_u + coalesce(b_t, 0) AS prediction
+           FROM holdout h LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id)
+           LEFT JOIN bt ON bt.y = year(to_timestamp(h.ts)), mu)
+SELECT CAST(10 AS INTEGER) AS model_no, '{YEAR_EFFECT_METHOD}' AS method,
+  sqrt(avg((rating - prediction) ^ 2)) AS rmse, count(prediction) AS n_scored
+FROM scored WHERE prediction IS NOT NULL"""
