@@ -18,7 +18,7 @@ from reelrank.functions.titles import release_year_sql
 from reelrank.operators.leaderboard import compare_models, leaderboard_sql, with_movie_age
 from reelrank.operators.metrics import rmse
 from reelrank.plans.prepare import PREPARE_CTES, prepared_split
-from reelrank.store import Store
+from reelrank.store import Store, VersionedTable, table_home, upsert_rows
 
 RATING_KEY = ["user_id", "movie_id", "rating"]
 
@@ -124,11 +124,20 @@ def training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse(model.transform(prep.train.select(*RATING_KEY)))
 
 
+def publish_leaderboard(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Upsert model rows into the stored leaderboard of ``data_dir``'s inputs."""
+    table = VersionedTable(spark, table_home(spark, data_dir, "leaderboard"))
+    return upsert_rows(table, rows.coalesce(1), ["model_no"])
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout RMSE of Models 1 to 8, written as the leaderboard table."""
+    """Holdout RMSE of Models 1 to 8, published to the leaderboard table."""
     prep = prepared_split(spark, data_dir)
-    board = compare_models(prep.train, prep.holdout)
-    return Store.for_run(spark, "leaderboard").write(board.coalesce(1), "leaderboard").orderBy("model_no")
+    board = Store.for_run(spark, "leaderboard").write(
+        compare_models(prep.train, prep.holdout).coalesce(1), "models_1_to_8"
+    )
+    publish_leaderboard(spark, data_dir, board)
+    return board.orderBy("model_no")
 
 
 def model_leaderboard_genre_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,12 +231,14 @@ def rating_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(years, "rating_year", "left")
         .withColumn("prediction", F.col("prediction") + F.coalesce(F.col("b_t"), F.lit(0.0)))
     )
-    return rmse(scored).select(
+    row = rmse(scored).select(
         F.lit(10).cast("int").alias("model_no"),
         F.lit(YEAR_EFFECT_METHOD).alias("method"),
         F.col("rmse").cast("double"),
         F.col("n_scored").cast("bigint"),
     )
+    board = publish_leaderboard(spark, data_dir, row)
+    return board.where(F.col("model_no") == 10)
 
 
 # DuckDB reference statements of the model jobs.

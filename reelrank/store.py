@@ -13,6 +13,7 @@ upsert-by-rewrite table for results that are merged into over time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_home(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a long-lived table kept for the inputs in ``data_dir``."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/reelrank/tables/{tag}/{name}"
+
+
 class Store:
     """A folder of Parquet tables written by one job run."""
 
@@ -124,3 +131,13 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         return self.read(version)
+
+
+def upsert_rows(table: VersionedTable, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Write a new snapshot: the old rows whose key is not in ``rows``, plus ``rows``."""
+    old = table.read()
+    merged = rows
+    if old is not None:
+        merged = old.join(rows.select(*key), key, "left_anti").unionByName(rows.select(*old.columns))
+    latest = table.latest_version()
+    return table.write(merged, 0 if latest is None else latest + 1)
