@@ -96,17 +96,19 @@ def preview_rows(train: DataFrame, n: int = 6) -> DataFrame:
 
 def rating_profile_summary(train: DataFrame) -> DataFrame:
     """One row: size, sparsity and spread of the training ratings."""
-    users = train.select("user_id").distinct().agg(F.count(F.lit(1)).alias("n_users"))
-    movies = train.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("n_movies"))
     half = F.col("rating") - F.floor(F.col("rating")) == F.lit(0.5)
+    # One aggregate: the two distinct counts become an Expand over the rows,
+    # each de-duplicated by its own shuffle key, never a collected set.
     base = train.agg(
         F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
         F.avg("rating").alias("mu"),
         F.stddev_pop("rating").alias("sd_rating"),
         F.avg(F.when(half, 1.0).otherwise(0.0)).alias("share_half"),
     )
     cells = F.col("n_users").cast("double") * F.col("n_movies").cast("double")
-    return base.crossJoin(users).crossJoin(movies).select(
+    return base.select(
         "n_ratings",
         "n_users",
         "n_movies",

@@ -191,14 +191,14 @@ def entry_regularized_rmse(spark: SparkSession, data_dir: str, lam: float = SHAR
     sizes = prep.table.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("split") == "holdout", 1)).alias("n_holdout"),
-    )
-    return score.crossJoin(sizes).select(
+    ).first()
+    return score.select(
         F.lit(model.mu).cast("double").alias("mu"),
         F.lit(float(lam)).alias("lambda"),
         "rmse",
         "n_scored",
-        "n_train",
-        "n_holdout",
+        F.lit(sizes["n_train"]).cast("bigint").alias("n_train"),
+        F.lit(sizes["n_holdout"]).cast("bigint").alias("n_holdout"),
     )
 
 

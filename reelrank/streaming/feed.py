@@ -331,11 +331,12 @@ class DailyCountsStream:
         )
         counts.write.mode("overwrite").parquet(_batch_path(self.counts_path, batch_id))
         totals = self.daily_counts()
-        seen = self.spark.read.parquet(self.counts_path).agg(F.max("max_received").alias("m"))
-        closed = totals.crossJoin(seen).where(
+        # The newest delivery time seen so far: one value, read as a scalar.
+        seen = self.spark.read.parquet(self.counts_path).agg(F.max("max_received")).first()[0]
+        closed = totals.where(
             utc_day_start_seconds(F.col("day")) + F.lit(ON_TIME_DAYS * SECONDS_PER_DAY)
-            <= F.unix_seconds(F.col("m"))
-        ).drop("m")
+            <= F.unix_seconds(F.lit(seen).cast("timestamp"))
+        )
         closed.write.mode("overwrite").parquet(f"{self.closed_path}/v={batch_id}")
 
     def run(self, feed: DataFrame, available_now: bool = True):
