@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.genres import genre_count
+from reelrank.functions.genres import GENRE_SET_SQL, genre_count, genre_set
 from reelrank.functions.time import utc_year
 from reelrank.operators.bias import BiasModel, fit_bias_model, fit_group_effect, fit_mu, movie_stats
 from reelrank.functions.titles import release_year_sql
@@ -241,6 +241,56 @@ def rating_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.where(F.col("model_no") == 10)
 
 
+# Shrinkage of the user-genre effect: most users rate only a few movies of a
+# genre, so a cell needs a dozen or so ratings before its mean counts.
+USER_GENRE_PENALTY = 10.0
+USER_GENRE_METHOD = "Regularized Movie + User + User-Genre Effect Model"
+
+
+def genre_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model 6 plus a shrunk effect of each user's taste for each genre.
+
+    Fitted on Model 6's training residuals: every training rating adds its
+    residual to each distinct genre of its movie, and
+    ``b_ug = sum(residual) / (n_ug + 10)`` per user and genre. A holdout
+    rating adds the mean ``b_ug`` over its movie's genres to Model 6's
+    prediction (0 for a genre the user never rated in training). Returns the
+    leaderboard row of this model, number 11, to compare with Model 6.
+
+    The (user, genre) aggregate combines map-side, so a heavy user's cells
+    are never one task; the holdout joins the cells on (user, genre), where
+    adaptive execution splits a hot key, and regroups on the unique
+    (user, movie) pair.
+    """
+    prep = prepared_split(spark, data_dir)
+    model = fit_bias_model(prep.train, SHARED_PENALTY, SHARED_PENALTY)
+    resid = model.transform(prep.train.select(*RATING_KEY, "genres")).select(
+        "user_id",
+        F.explode(genre_set(F.col("genres"))).alias("genre"),
+        (F.col("rating") - F.col("prediction")).alias("residual"),
+    )
+    cells = resid.groupBy("user_id", "genre").agg(
+        (F.sum("residual") / (F.count(F.lit(1)) + F.lit(USER_GENRE_PENALTY))).alias("b_ug")
+    )
+    per_genre = (
+        model.transform(prep.holdout.select(*RATING_KEY, "genres"))
+        .select(*RATING_KEY, "prediction", F.explode(genre_set(F.col("genres"))).alias("genre"))
+        .join(cells, ["user_id", "genre"], "left")
+    )
+    scored = per_genre.groupBy("user_id", "movie_id").agg(
+        F.first("rating").alias("rating"),
+        (F.first("prediction") + F.avg(F.coalesce(F.col("b_ug"), F.lit(0.0)))).alias("prediction"),
+    )
+    row = rmse(scored).select(
+        F.lit(11).cast("int").alias("model_no"),
+        F.lit(USER_GENRE_METHOD).alias("method"),
+        F.col("rmse").cast("double"),
+        F.col("n_scored").cast("bigint"),
+    )
+    board = publish_leaderboard(spark, data_dir, row)
+    return board.where(F.col("model_no") == 11)
+
+
 # DuckDB reference statements of the model jobs.
 
 
@@ -342,3 +392,22 @@ scored AS (SELECT h.rating, mu + b_i + b_u + coalesce(b_t, 0) AS prediction
 SELECT CAST(10 AS INTEGER) AS model_no, '{YEAR_EFFECT_METHOD}' AS method,
   sqrt(avg((rating - prediction) ^ 2)) AS rmse, count(prediction) AS n_scored
 FROM scored WHERE prediction IS NOT NULL"""
+
+GENRE_USER_EFFECT_SQL = f"""WITH {PREPARE_CTES},
+bi AS (SELECT movie_id, sum(rating - mu) / (count(*) + CAST(4.9 AS DOUBLE)) AS b_i
+       FROM train, mu GROUP BY movie_id),
+bu AS (SELECT user_id, sum(rating - mu - b_i) / (count(*) + CAST(4.9 AS DOUBLE)) AS b_u
+       FROM train JOIN bi USING (movie_id), mu GROUP BY user_id),
+resid AS (SELECT t.user_id, unnest({GENRE_SET_SQL}) AS genre, t.rating - (mu + b_i + b_u) AS residual
+          FROM train t JOIN bi USING (movie_id) JOIN bu USING (user_id), mu),
+cells AS (SELECT user_id, genre, sum(residual) / (count(*) + CAST(10.0 AS DOUBLE)) AS b_ug
+          FROM resid GROUP BY user_id, genre),
+hg AS (SELECT h.user_id, h.movie_id, h.rating, mu + b_i + b_u AS base, unnest({GENRE_SET_SQL}) AS genre
+       FROM holdout h LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu),
+scored AS (SELECT hg.user_id, hg.movie_id, any_value(hg.rating) AS rating,
+             any_value(hg.base) + avg(coalesce(c.b_ug, 0)) AS prediction
+           FROM hg LEFT JOIN cells c ON c.user_id = hg.user_id AND c.genre = hg.genre
+           GROUP BY hg.user_id, hg.movie_id)
+SELECT CAST(11 AS INTEGER) AS model_no, '{USER_GENRE_METHOD}' AS method,
+  sqrt(avg((rating - prediction) ^ 2)) AS rmse, count(prediction) AS n_scored
+FROM scored WHERE prediction IS NOT NULL"""

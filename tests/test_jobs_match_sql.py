@@ -70,6 +70,7 @@ CASES = {
     "cv_movie_lambda": (tuning.cv_movie_lambda, tuning.CV_MOVIE_LAMBDA_SQL),
     "cv_error_curve": (tuning.cv_error_curve, tuning.CV_ERROR_CURVE_SQL),
     "rating_year_effect": (models.rating_year_effect, models.RATING_YEAR_EFFECT_SQL),
+    "genre_user_effect": (models.genre_user_effect, models.GENRE_USER_EFFECT_SQL),
     "scan_ratings": (ingest.scan_ratings, ingest.SCAN_RATINGS_SQL),
     "scan_movies": (ingest.scan_movies, ingest.SCAN_MOVIES_SQL),
     "triplet_export_round_trip": (ingest.triplet_export_round_trip, ingest.TRIPLET_EXPORT_ROUND_TRIP_SQL),

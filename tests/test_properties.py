@@ -155,3 +155,28 @@ def test_validation_and_newest_rating(spark):
     assert reasons == ["bad_rating", "bad_ts", "bad_ts", "null_rating"]
     current = current_ratings(events).collect()
     assert [(r["movie_id"], r["rating"]) for r in current] == [(1, 2.0)]
+
+
+def test_genre_set_cleans_odd_lists(spark):
+    from reelrank.functions.genres import genre_set
+
+    rows = [
+        ("Drama|Comedy",),
+        ("Drama|Drama| Comedy|",),  # repeat, leading space, trailing pipe
+        (None,),
+        ("",),
+        ("|",),
+        ("(no genres listed)",),
+        ("drama",),  # case is kept
+    ]
+    df = spark.createDataFrame(rows, "genres string")
+    got = [sorted(r["g"]) for r in df.select(genre_set(df["genres"]).alias("g")).collect()]
+    assert got == [
+        ["Comedy", "Drama"],
+        ["Comedy", "Drama"],
+        ["(no genres listed)"],
+        ["(no genres listed)"],
+        ["(no genres listed)"],
+        ["(no genres listed)"],
+        ["drama"],
+    ]
