@@ -65,6 +65,41 @@ PAIR_STATE_SCHEMA = T.StructType(
 )
 
 
+# Pairs of per-pair state one state-store partition is sized for.
+ROWS_PER_STATE_PARTITION = 250_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession, expected_rows: int) -> int:
+    """State-store partitions for about ``expected_rows`` keyed rows.
+
+    One partition per ``ROWS_PER_STATE_PARTITION`` rows, and at least one per
+    core of the cluster. The count is fixed in the checkpoint when a stream
+    first starts, so it should be sized for the state the stream will grow
+    to, not for its first batch.
+    """
+    per_rows = -(-max(0, expected_rows) // ROWS_PER_STATE_PARTITION)
+    return max(spark.sparkContext.defaultParallelism, per_rows)
+
+
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None):
+    """Start ``writer`` with ``partitions`` shuffle (and state) partitions.
+
+    A streaming query runs on a copy of the session taken when it starts,
+    so the setting applies to this query only and the session's own value is
+    put back at once. A query resumed from a checkpoint keeps the count it
+    was first started with.
+    """
+    if partitions is None:
+        return writer.start()
+    old = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(int(partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, old)
+
+
 def read_feed(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """The landing folder of feed files as a stream, in arrival order."""
     return (
@@ -134,11 +169,14 @@ class CurrentRatingsStream:
         home: str,
         refit_lambda: float | None = None,
         compact_every: int = COMPACT_EVERY,
+        partitions: int | None = None,
     ):
         self.spark = spark
         self.home = home.rstrip("/")
         self.refit_lambda = refit_lambda
         self.compact_every = compact_every
+        # State-store partitions on first start; None keeps the session's.
+        self.partitions = partitions
 
     @property
     def changes_path(self) -> str:
@@ -255,7 +293,10 @@ class CurrentRatingsStream:
         if available_now:
             quarantine = quarantine.trigger(availableNow=True)
             current = current.trigger(availableNow=True)
-        queries = [quarantine.start(), current.start()]
+        queries = [
+            quarantine.start(),
+            start_with_partitions(current, self.spark, self.partitions),
+        ]
         if available_now:
             for q in queries:
                 q.awaitTermination()
@@ -308,9 +349,11 @@ class CurrentRatingsStream:
 class DailyCountsStream:
     """On-time and late rating counts per UTC day of ``ts``."""
 
-    def __init__(self, spark: SparkSession, home: str):
+    def __init__(self, spark: SparkSession, home: str, partitions: int | None = None):
         self.spark = spark
         self.home = home.rstrip("/")
+        # State-store partitions on first start; None keeps the session's.
+        self.partitions = partitions
 
     @property
     def counts_path(self) -> str:
@@ -353,7 +396,7 @@ class DailyCountsStream:
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        q = writer.start()
+        q = start_with_partitions(writer, self.spark, self.partitions)
         if available_now:
             q.awaitTermination()
         return q
