@@ -15,8 +15,9 @@ value it replaced. From those change rows:
 - the current-ratings table is the last change per pair over all batches;
 - per-movie statistics are sums of per-batch deltas (a new pair adds one
   rating; a re-rating swaps the old value for the new one);
-- Model 6's effects are refitted from the current table after each batch
-  and published as a new version.
+- Model 6's effects are refitted from the current table every
+  ``refit_every`` batches (and after the last batch of a draining run) and
+  published as a new version.
 
 ``DailyCountsStream`` de-duplicates exact redeliveries inside a watermark
 on ``received_at`` and counts on-time and late ratings per day of ``ts``.
@@ -139,8 +140,8 @@ def _newest_per_pair(
     )
 
 
-def _latest_version(spark: SparkSession, folder: str) -> int | None:
-    """Greatest N of the complete ``v=N`` sub-folders of ``folder``."""
+def _latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> int | None:
+    """Greatest N of the complete ``<prefix>N`` sub-folders of ``folder``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(folder)
@@ -148,9 +149,9 @@ def _latest_version(spark: SparkSession, folder: str) -> int | None:
     if not fs.exists(p):
         return None
     versions = [
-        int(st.getPath().getName()[2:])
+        int(st.getPath().getName()[len(prefix):])
         for st in fs.listStatus(p)
-        if st.getPath().getName().startswith("v=")
+        if st.getPath().getName().startswith(prefix)
         and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     ]
     return max(versions) if versions else None
@@ -170,6 +171,7 @@ class CurrentRatingsStream:
         refit_lambda: float | None = None,
         compact_every: int = COMPACT_EVERY,
         partitions: int | None = None,
+        refit_every: int = 1,
     ):
         self.spark = spark
         self.home = home.rstrip("/")
@@ -177,6 +179,10 @@ class CurrentRatingsStream:
         self.compact_every = compact_every
         # State-store partitions on first start; None keeps the session's.
         self.partitions = partitions
+        # Micro-batches between refits of the effects. A refit reads the
+        # whole current table, so on a large table it should be rare; a run
+        # that drains the feed always publishes after its last batch.
+        self.refit_every = max(1, int(refit_every))
 
     @property
     def changes_path(self) -> str:
@@ -207,9 +213,16 @@ class CurrentRatingsStream:
         changes.unpersist()
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
-        if self.refit_lambda is not None:
+        if self.refit_lambda is not None and (batch_id + 1) % self.refit_every == 0:
             self.publish_effects(batch_id)
 
+    def _publish_if_behind(self) -> None:
+        """Publish effects for the newest written batch if none exist for it."""
+        latest = _latest_version(self.spark, self.changes_path, prefix="batch=")
+        published = _latest_version(self.spark, self.effects_path)
+        if latest is not None and (published is None or published < latest):
+            self.publish_effects(latest)
+
     def _snapshot_path(self, name: str, version: int) -> str:
         return f"{self.home}/snapshots/{name}/v={version}"
 
@@ -300,6 +313,8 @@ class CurrentRatingsStream:
         if available_now:
             for q in queries:
                 q.awaitTermination()
+            if self.refit_lambda is not None:
+                self._publish_if_behind()
         return queries
 
     def current_ratings(self) -> DataFrame:
