@@ -1,0 +1,45 @@
+"""State partition sizing of the stream jobs and its scoping to one query."""
+
+from __future__ import annotations
+
+import glob
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from reelrank.streaming.feed import (
+    ROWS_PER_STATE_PARTITION,
+    start_with_partitions,
+    state_partitions,
+)
+
+
+def test_state_partitions_grow_with_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert state_partitions(spark, 0) == cores
+    assert state_partitions(spark, 10) == cores
+    big = ROWS_PER_STATE_PARTITION * (cores + 5) + 1
+    assert state_partitions(spark, big) == cores + 6
+
+
+def test_partitions_apply_to_the_started_query_only(spark):
+    home = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(100).withColumn("k", F.col("id") % 7).write.parquet(f"{home}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    counts = (
+        spark.readStream.schema("id bigint, k bigint").parquet(f"{home}/in")
+        .groupBy("k")
+        .count()
+    )
+    writer = (
+        counts.writeStream.outputMode("update")
+        .format("noop")
+        .option("checkpointLocation", f"{home}/ck")
+        .trigger(availableNow=True)
+    )
+    q = start_with_partitions(writer, spark, 3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    q.awaitTermination()
+    parts = [p for p in glob.glob(f"{home}/ck/state/0/*") if os.path.basename(p).isdigit()]
+    assert len(parts) == 3
