@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontaminate, main_text, simhash
+from reelrank.llm import (
+    decontaminate,
+    language,
+    main_text,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+    warc,
+    winnowing,
+)
 from reelrank.sources.tables import table_path
+from reelrank.store import Store
+
+
+#: Files in the folder of public tokenizers that TOKENIZER_DIR names.
+PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +60,83 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     texts = main_text.extract_main_text(_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 4096-token windows, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(
+        _table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID
+    )
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    count = token_counts.token_count(spark, F.col("text"), tokenizer_path(COUNTING_VOCABULARY))
+    return _table(spark, data_dir, "documents").select("doc_id", count.alias("n_tokens"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, and what reading the archives back gives."""
+    store = Store.for_run(spark, "warc")
+    archives = warc.write_archives(_table(spark, data_dir, "pages"), store)
+    records = warc.read_archives(archives, store, with_data=False)
+    return records.where("last").select(
+        F.col("record_id").alias("page_id"),
+        F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("sha1_so_far").alias("payload_digest"),
+        "record_type", "refers_to",
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    In the edited copy, the second half of the text is replaced by as much from
+    the start of the next document.
+    """
+    pairs = winnowing.with_next_text(_table(spark, data_dir, "documents"))
+    size = F.char_length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next_text"), F.lit(1), half))
+    kept = pairs.select("id", "text", "next_text", edited.alias("edited")).select(
+        "id", "text", "edited",
+        winnowing.winnow(F.col("text")).alias("own"),
+        winnowing.winnow(F.col("edited")).alias("changed"),
+        winnowing.winnow(F.col("next_text")).alias("next"),
+    )
+    return kept.select(
+        F.col("id").alias("doc_id"),
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        winnowing.fingerprint_text(F.col("own")).alias("fingerprint"),
+        winnowing.fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        winnowing.likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit_language_model(language.labelled_sample(docs.where(~held_out), "doc_id", "text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.text_language(model, F.col("text")).alias("of"))
+    return found.select("doc_id", "held_out", F.col("of.lang").alias("lang_pred"), "of.score", "of.shares")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, by both views and together."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model, views = quality.fit_quality_model(docs, labels)
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        scored = views.select("id", *[unknown.alias(c) for c in ("text_score", "page_score", "score")])
+    else:
+        scored = model.score_views(views)
+    return scored.select(
+        F.col("id").alias("doc_id"), "text_score", "page_score", "score",
+        F.coalesce(F.col("score") >= quality.LEAST_SCORE, F.lit(True)).alias("kept"),
+    )
