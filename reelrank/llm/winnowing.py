@@ -108,5 +108,6 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     store = Store.for_run(docs.sparkSession, "winnowing")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     follows = following_ids(rows.select("id").distinct(), store)
+    rows = rows.repartition("id")  # both sides of the last join read this one exchange
     texts = rows.groupBy(F.col("id").alias("next_id")).agg(F.min("text").alias("next_text"))
     return rows.join(follows, "id").join(texts, "next_id").select("id", "text", "next_text")
