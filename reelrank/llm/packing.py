@@ -26,7 +26,40 @@ REMEMBERED_WORDS = 400_000
 #: BM25 saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
 
-_tokenizers: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
+#: Marks that form a token of their own after a word.
+MARKS = ".,;:!?*#$%&|"
+
+
+class WordTokenizer:
+    """Token ids of single words as little-endian 32-bit integers; remembers what it saw."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known = {"": b""}
+        # Plain words can skip the tokenizer's clean-up if it only lower-cases and parts marks from letters.
+        probe = "Window?!"
+        self.plain = self._plain_ids(probe) == self.tokenizer.encode(probe, add_special_tokens=False).ids
+
+    def _plain_ids(self, word: str) -> list[int] | None:
+        letters = word.rstrip(MARKS)
+        if not (letters.isascii() and letters.isalpha()):
+            return None
+        parts = [letters.lower(), word[len(letters) :]]
+        return [token.id for part in parts if part for token in self.tokenizer.model.tokenize(part)]
+
+    def ids(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
+        for word in set(words).difference(self.known):
+            found = self._plain_ids(word) if self.plain else None
+            if found is None:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self.known[word] = np.array(found, "<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
+
+_tokenizers: dict[int, WordTokenizer] = {}
 
 
 def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[Column], Column]:
@@ -43,21 +76,9 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if key not in _tokenizers:
-            _tokenizers[key] = Tokenizer.from_str(definition.value), {"": b""}
-        tokenizer, known = _tokenizers[key]
+            _tokenizers[key] = WordTokenizer(definition.value)
         for texts in batches:
-            out = []
-            for text in texts:
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = [w for w in dict.fromkeys(words) if w not in known]
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known.clear()
-                    known[""] = b""
-                    new = list(dict.fromkeys(words))
-                for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(code.ids, "<u4").tobytes()
-                out.append(b"".join([*map(known.__getitem__, words), end]))
-            yield pa.array(out, pa.binary())
+            yield pa.array([_tokenizers[key].ids(t.as_py() or "") + end for t in texts], pa.binary())
 
     return run
 
