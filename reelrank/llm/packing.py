@@ -9,6 +9,7 @@ stays available, so only the last window of a shard can have free room.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,16 +37,35 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known = {"": b""}
+        self.letters: dict[str, str | None] = {}
         # Plain words can skip the tokenizer's clean-up if it only lower-cases and parts marks from letters.
         probe = "Window?!"
         self.plain = self._plain_ids(probe) == self.tokenizer.encode(probe, add_special_tokens=False).ids
 
+    def _letter(self, letter: str) -> str | None:
+        """A Latin letter as the model gets it, or None if it isn't a single part."""
+        clean = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(clean) if self.tokenizer.pre_tokenizer else []
+        return parts[0][0] if len(parts) == 1 and len(clean) == 1 else None
+
     def _plain_ids(self, word: str) -> list[int] | None:
+        """Ids of a word of Latin letters with marks after it; None for any other."""
         letters = word.rstrip(MARKS)
-        if not (letters.isascii() and letters.isalpha()):
+        if not letters.isalpha() or max(letters) >= "\u0300":
             return None
-        parts = [letters.lower(), word[len(letters) :]]
-        return [token.id for part in parts if part for token in self.tokenizer.model.tokenize(part)]
+        if letters.isascii():
+            clean = letters.lower()
+        else:
+            for letter in set(letters).difference(self.letters):
+                self.letters[letter] = self._letter(letter)
+            each = [self.letters[letter] for letter in letters]
+            if None in each:
+                return None
+            clean = "".join(each)
+        found = [token.id for token in self.tokenizer.model.tokenize(clean)]
+        if len(letters) < len(word):
+            found += [token.id for token in self.tokenizer.model.tokenize(word[len(letters) :])]
+        return found
 
     def ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -55,7 +75,7 @@ class WordTokenizer:
             found = self._plain_ids(word) if self.plain else None
             if found is None:
                 found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            self.known[word] = np.array(found, "<u4").tobytes()
+            self.known[word] = array("I", found).tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
 
