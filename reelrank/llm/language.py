@@ -12,6 +12,7 @@ is then applied to every word of every document.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -146,11 +147,17 @@ def fit_language_model(samples: list[tuple[str, list[str]]], seed: int = 0) -> L
 
     counts = Counter(w for w, _ in text)
     numbers = {w: i for i, w in enumerate(counts)}
-    rows = [[f for f in word_features(w) if f[0] != "=" or counts[w] >= LEXICON_COUNT] for w in numbers]
-    features = {f: i for i, f in enumerate(sorted({f for r in rows for f in r}))}
-    sizes = np.array([len(r) for r in rows])
-    flat = np.array([features[f] for r in rows for f in r])
-    ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(rows)), sizes)
+    features: dict[str, int] = {}
+    found, starts = array("q"), []
+    for w in numbers:
+        starts.append(len(found))
+        found.extend(
+            features.setdefault(f, len(features))
+            for f in word_features(w)
+            if f[0] != "=" or counts[w] >= LEXICON_COUNT
+        )
+    flat = np.frombuffer(found, np.int64)
+    owner = np.repeat(np.arange(len(starts)), np.diff([*starts, len(flat)]))
 
     size = -(-len(text) // CHAIN_WORDS) * CHAIN_WORDS
     word, label, real = np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size, bool)
@@ -165,8 +172,7 @@ def fit_language_model(samples: list[tuple[str, list[str]]], seed: int = 0) -> L
     weights, moves = np.zeros((len(features), len(labels))), np.zeros((len(labels), len(labels)))
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in (weights, moves)]
     for epoch in range(1, EPOCHS + 1):
-        totals = np.concatenate([np.zeros((1, len(labels))), np.cumsum(weights[flat], axis=0)])
-        evidence = (totals[ends] - totals[ends - sizes])[word].reshape(*shape, len(labels))
+        evidence = np.add.reduceat(weights[flat], starts)[word].reshape(*shape, len(labels))
         likely, expected = forward_backward(evidence, real.reshape(shape), moves)
         miss = (truth - likely.reshape(-1, len(labels))) * real[:, None] / len(text)
         by_word = np.stack([np.bincount(word, miss[:, y], len(numbers)) for y in range(len(labels))], axis=1)
