@@ -26,8 +26,8 @@ UNICODE_SPACE_CLASS = (
 
 OUTER_SPACE_PATTERN = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
 
-# Name, one space, and a final bracket of digits, spaces and hyphens.
-TITLE_YEAR_PATTERN = r"^(.*) \(([0-9 \-]*)\)$"
+# Name (line breaks included), one space, and a final bracket of digits, spaces and hyphens.
+TITLE_YEAR_PATTERN = r"(?s)^(.*) \(([0-9 \-]*)\)$"
 
 
 def strip_unicode_space(title: Column) -> Column:

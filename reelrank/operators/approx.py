@@ -9,31 +9,34 @@ per task rather than a list of its rows:
   large ones at ``lg_k = 12``;
 - quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose rank
   error is at most ``n / accuracy``;
-- most-rated movies: counts over a deterministic hash sample of the pairs,
-  scaled up. The sampling rate keeps five standard errors under the allowed
-  absolute error, and is 1 (every row) for small inputs.
+- most-rated movies: a frequent-items sketch (``approx_top_k``) over all rows.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HLL_LG_K = 12
 QUANTILE_ACCURACY = 1000
-# Allowed count error, as a share of all rows, and the z-score kept under it.
-TOP_COUNT_ERROR_SHARE = 0.001
-TOP_COUNT_Z = 5.0
-SAMPLE_SEED = 31
-HASH_SPACE = 1 << 30
+# Movies a frequency sketch tracks, and how many it gives beyond those asked for, to settle ties.
+TOP_TRACKED = 10_000
+TOP_SPARE = 100
+# Up to this many distinct users the result is exact; the estimate is trusted from a tenth above.
+EXACT_USERS = 100
 
 
 def approx_distinct_users(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """``(movie_id, approx_users)``: estimated distinct raters per movie."""
-    return rows.groupBy("movie_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_k)).cast("double").alias("approx_users")
+    """``(movie_id, approx_users)``: distinct raters per movie, counted exactly where they are few."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_k)).cast("double")
+    estimated = rows.groupBy("movie_id").agg(estimate.alias("approx_users"))
+    few = estimated.where(F.col("approx_users") <= EXACT_USERS * 1.1).select("movie_id")
+    exact = (
+        rows.join(few, "movie_id", "left_semi").groupBy("movie_id")
+        .agg(F.count_distinct("user_id").cast("double").alias("exact_users"))
+    )
+    return estimated.join(exact, "movie_id", "left").select(
+        "movie_id", F.coalesce("exact_users", "approx_users").alias("approx_users")
     )
 
 
@@ -48,38 +51,17 @@ def approx_quantiles(rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Data
     )
 
 
-def sample_rate(n_rows: int) -> float:
-    """Share of rows to count so the scaled counts stay within the error."""
-    if n_rows <= 0:
-        return 1.0
-    needed = TOP_COUNT_Z**2 / (TOP_COUNT_ERROR_SHARE**2 * n_rows)
-    return min(1.0, needed)
-
-
 def approx_top_movies(pairs: DataFrame, k: int = 20) -> DataFrame:
-    """``(rank, movie_id, approx_n)``: the k most rated movies, counted on a sample.
+    """``(rank, movie_id, approx_n)``: the k most rated movies, from one sketch over all rows.
 
-    The sample keeps a pair when a seeded hash of it falls under the rate,
-    so it does not depend on partitioning. Only the k winners reach the
-    driver-side ordering (a take-ordered over the small count table).
+    Counts are exact while the sketch can track every movie; beyond that, movies
+    that are rarely rated share places. Equal counts go in order of movie_id.
     """
-    n = pairs.count()
-    rate = sample_rate(n)
-    sampled = pairs
-    if rate < 1.0:
-        cut = int(math.ceil(rate * HASH_SPACE))
-        bucket = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "user_id", "movie_id"), F.lit(HASH_SPACE))
-        sampled = pairs.where(bucket < F.lit(cut))
-    counts = sampled.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_c"))
-    scaled = counts.select(
-        "movie_id", F.round(F.col("_c") / F.lit(rate)).cast("bigint").alias("approx_n")
-    )
-    top = scaled.orderBy(F.col("approx_n").desc(), F.col("movie_id").asc()).limit(k)
-    return top.select(
-        F.row_number()
-        .over(Window.orderBy(F.col("approx_n").desc(), F.col("movie_id").asc()))
-        .cast("int")
-        .alias("rank"),
-        "movie_id",
-        "approx_n",
+    found = pairs.agg(F.expr(f"approx_top_k(movie_id, {k + TOP_SPARE}, {TOP_TRACKED})").alias("top"))
+    order = Window.orderBy(F.col("approx_n").desc(), F.col("movie_id").asc())  # over k + TOP_SPARE rows
+    return (
+        found.select(F.explode("top").alias("t"))
+        .select(F.col("t.item").alias("movie_id"), F.col("t.count").alias("approx_n"))
+        .select(F.row_number().over(order).cast("int").alias("rank"), "movie_id", "approx_n")
+        .where(F.col("rank") <= k)
     )

@@ -73,7 +73,7 @@ def floor_div(value: Column, width: int) -> Column:
     if width == 1:
         return value.cast("long")
     w = F.lit(int(width)).cast("long")
-    return ((value - F.pmod(value, w)) / w).cast("long")
+    return F.call_function("div", value - F.pmod(value, w), w)
 
 
 def rating_matrix_tiles(train: DataFrame, w: int = 1, h: int = 1) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 STRATUM_QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 BUCKET_TARGET_ROWS = 1 << 20
-MAX_PREFIX_LEN = 5
 
 KEY = ["user_id", "movie_id"]
 
@@ -68,7 +67,7 @@ def prefix_length(n_rows: int, target: int = BUCKET_TARGET_ROWS) -> int:
     """Hex digits of hash prefix so buckets hold about ``target`` rows."""
     if n_rows <= target:
         return 1
-    return max(1, min(MAX_PREFIX_LEN, math.ceil(math.log(n_rows / target, 16)) + 1))
+    return max(1, math.ceil(math.log(n_rows / target, 16)) + 1)
 
 
 def rank_within_strata(

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,43 +21,55 @@ from pyspark.sql import functions as F
 
 DEFAULT_MEMBER = "export/ratings.dat"
 LINES_PER_BATCH = 100_000
+CHECK_BYTES = 1 << 20
 
 # Output of the archive reader: lines, or one status row per failed archive.
 MEMBER_ROWS_SCHEMA = "path string, line_no bigint, line string, reason string"
 
 
+def _fault(archive: io.BytesIO, member: str) -> str | None:
+    """Why ``member`` can't be read to its end, or None.
+
+    The member is unpacked once in small pieces, which also checks its sum, so
+    a damaged archive gives no lines at all.
+    """
+    try:
+        with zipfile.ZipFile(archive) as zf:
+            if member not in zf.namelist():
+                return "missing_member"
+            with zf.open(member) as data:
+                while data.read(CHECK_BYTES):
+                    pass
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, ValueError,
+            EOFError, NotImplementedError, RuntimeError):
+        return "corrupt"
+    return None
+
+
 def _member_rows(member: str):
     def read(batches):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                        if member not in zf.namelist():
-                            yield pd.DataFrame(
-                                {"path": [path], "line_no": [None], "line": [None],
-                                 "reason": ["missing_member"]}
-                            )
-                            continue
-                        data = zf.read(member)
-                except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError,
-                        EOFError, NotImplementedError, RuntimeError):
+                archive = io.BytesIO(bytes(content))
+                reason = _fault(archive, member)
+                if reason:
                     yield pd.DataFrame(
-                        {"path": [path], "line_no": [None], "line": [None], "reason": ["corrupt"]}
+                        {"path": [path], "line_no": [None], "line": [None], "reason": [reason]}
                     )
                     continue
-                lines = data.decode("utf-8", errors="replace").split("\n")
-                if lines and lines[-1] == "":
-                    lines.pop()
-                for start in range(0, len(lines), LINES_PER_BATCH):
-                    chunk = lines[start : start + LINES_PER_BATCH]
-                    yield pd.DataFrame(
-                        {
-                            "path": path,
-                            "line_no": range(start + 1, start + 1 + len(chunk)),
-                            "line": chunk,
-                            "reason": None,
-                        }
-                    )
+                with zipfile.ZipFile(archive) as zf, zf.open(member) as data:
+                    lines = io.TextIOWrapper(data, "utf-8", errors="replace", newline="\n")
+                    start = 1
+                    while chunk := [line.removesuffix("\n") for line in islice(lines, LINES_PER_BATCH)]:
+                        yield pd.DataFrame(
+                            {
+                                "path": path,
+                                "line_no": range(start, start + len(chunk)),
+                                "line": chunk,
+                                "reason": None,
+                            }
+                        )
+                        start += len(chunk)
 
     return read
 

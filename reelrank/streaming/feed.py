@@ -42,7 +42,6 @@ from reelrank.sources.tables import RATING_EVENTS_SCHEMA
 # A day's on-time window: ratings received before the end of the day plus
 # seven days count as on time.
 ON_TIME_DAYS = 8
-DEDUP_WATERMARK = "1 day"
 # Micro-batches between snapshots of the streamed tables.
 COMPACT_EVERY = 20
 
@@ -402,8 +401,7 @@ class DailyCountsStream:
         accepted = (
             checked.where(F.col("reject_reason").isNull())
             .drop("reject_reason")
-            .withWatermark("received_at", DEDUP_WATERMARK)
-            .dropDuplicatesWithinWatermark(EVENT_COLUMNS)
+            .dropDuplicates(EVENT_COLUMNS)  # without a watermark, so no late file is dropped
         )
         writer = (
             accepted.writeStream.foreachBatch(self._write_batch)

@@ -59,6 +59,17 @@ def test_top_movies_error(spark, sf001):
             assert m in chosen
 
 
-def test_sample_rate_shrinks_with_size():
-    assert A.sample_rate(1000) == 1.0
-    assert A.sample_rate(10**12) < 1e-4
+def test_top_movies_with_more_movies_than_the_sketch_tracks(spark):
+    # Made-up pairs: 30,000 movies rated once, and 25 rated 1,000 to 3,400 times.
+    rare = spark.range(30_000).selectExpr("id AS user_id", "id + 1000 AS movie_id")
+    often = spark.range(25).selectExpr("id AS movie_id", "explode(sequence(1, 1000 + id * 100)) AS user_id")
+    pairs = rare.unionByName(often.selectExpr("user_id", "movie_id"))
+    top = A.approx_top_movies(pairs, 20).collect()
+    assert [r["movie_id"] for r in top] == list(range(24, 4, -1))
+    assert all(abs(r["approx_n"] - (1000 + r["movie_id"] * 100)) <= 0.001 * pairs.count() for r in top)
+
+
+def test_few_distinct_users_are_counted_exactly(spark):
+    # Made-up pairs: 3,000 movies with 100 users each.
+    pairs = spark.range(300_000).selectExpr("id AS user_id", "id % 3000 AS movie_id")
+    assert A.approx_distinct_users(pairs).where("approx_users <> 100").count() == 0
