@@ -1,0 +1,23 @@
+"""Daily counts of a feed whose files arrive out of order."""
+
+from __future__ import annotations
+
+import datetime
+
+from reelrank.sources.tables import RATING_EVENTS_SCHEMA
+from reelrank.streaming.feed import DailyCountsStream, read_feed
+
+
+def test_daily_counts_hold_files_that_arrive_late(spark, scratch):
+    # Made-up ratings: the last file was received nine days before the newest.
+    start = datetime.datetime(2008, 1, 1, 12, tzinfo=datetime.timezone.utc)
+    job = DailyCountsStream(spark, f"{scratch}/home", partitions=2)
+    for file, day in enumerate((5, 9, 10, 1)):
+        at = start + datetime.timedelta(days=day)
+        rows = [(user, file, 4.0, int(at.timestamp()), at) for user in range(5)]
+        rows.append(rows[0])  # delivered twice
+        frame = spark.createDataFrame(rows, RATING_EVENTS_SCHEMA).coalesce(1)
+        frame.write.mode("append").parquet(f"{scratch}/landing")
+        job.run(read_feed(spark, f"{scratch}/landing"))
+    counts = {r.day.day: r.n_on_time + r.n_late for r in job.daily_counts().collect()}
+    assert counts == {6: 5, 10: 5, 11: 5, 2: 5}
