@@ -118,9 +118,9 @@ class VersionedTable:
                 found.append(int(name[2:]))
         return sorted(found)
 
-    def latest_version(self) -> int | None:
-        v = self._versions()
-        return v[-1] if v else None
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest complete snapshot, or the newest one older than ``before``."""
+        return max((v for v in self._versions() if before is None or v < before), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version

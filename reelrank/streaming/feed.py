@@ -1,422 +1,206 @@
 """Structured Streaming jobs over the rating feed.
 
-The feed arrives as Parquet files in a landing folder, read in arrival
-order with ``readStream``. Every job keeps its progress in a checkpoint
-folder, so a stopped job resumes at the first unprocessed file, and writes
-its outputs per micro-batch into folders named by the batch id with
-overwrite semantics: a batch replayed after a failure rewrites the same
-files with the same rows, so nothing is applied twice.
-
-``CurrentRatingsStream`` holds one state entry per (user, movie) pair in
-Spark's state store (``applyInPandasWithState``), the newest valid rating
-so far, and emits a change row only when a pair's rating changes, with the
-value it replaced. From those change rows:
-
-- the current-ratings table is the last change per pair over all batches;
-- per-movie statistics are sums of per-batch deltas (a new pair adds one
-  rating; a re-rating swaps the old value for the new one);
-- Model 6's effects are refitted from the current table every
-  ``refit_every`` batches (and after the last batch of a draining run) and
-  published as a new version.
-
-``DailyCountsStream`` de-duplicates exact redeliveries inside a watermark
-on ``received_at`` and counts on-time and late ratings per day of ``ts``.
+Both jobs keep their progress in a checkpoint folder, so a stopped job resumes
+at the first file it has not processed, and write what each micro-batch adds
+under the batch's id. A batch that runs again after a failure overwrites its
+own rows. Files may arrive in any order: neither job has a watermark, so no row
+is ever too late.
+
+- ``CurrentRatingsStream``: the newest rating of a pair is a maximum, which does
+  not depend on order. Each batch stores its own newest rating per pair, and the
+  table is the maximum over batches.
+- ``DailyCountsStream``: redelivered copies carry the same ``received_at``, so
+  only the months in which a batch's rows were received are counted anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.time import SECONDS_PER_DAY, utc_date, utc_day_start_seconds
 from reelrank.operators.bias import fit_bias_model
-from reelrank.operators.cleaning import EVENT_COLUMNS, with_reject_reason
+from reelrank.operators.cleaning import (
+    accepted_rating_events,
+    newest_per_pair,
+    validate_rating_events,
+)
 from reelrank.sources.tables import RATING_EVENTS_SCHEMA
+from reelrank.store import VersionedTable
 
-# A day's on-time window: ratings received before the end of the day plus
-# seven days count as on time.
+# Ratings received before the end of their day plus seven days are on time.
 ON_TIME_DAYS = 8
-# Micro-batches between snapshots of the streamed tables.
-COMPACT_EVERY = 20
-
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("received_us", T.LongType()),
-        T.StructField("old_rating", T.DoubleType()),
-        T.StructField("is_new", T.BooleanType()),
-    ]
-)
-PAIR_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ts", T.LongType()),
-        T.StructField("received_us", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-    ]
-)
-
-
-# Pairs of per-pair state one state-store partition is sized for.
-ROWS_PER_STATE_PARTITION = 250_000
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def state_partitions(spark: SparkSession, expected_rows: int) -> int:
-    """State-store partitions for about ``expected_rows`` keyed rows.
-
-    One partition per ``ROWS_PER_STATE_PARTITION`` rows, and at least one per
-    core of the cluster. The count is fixed in the checkpoint when a stream
-    first starts, so it should be sized for the state the stream will grow
-    to, not for its first batch.
-    """
-    per_rows = -(-max(0, expected_rows) // ROWS_PER_STATE_PARTITION)
-    return max(spark.sparkContext.defaultParallelism, per_rows)
-
-
-def start_with_partitions(writer, spark: SparkSession, partitions: int | None):
-    """Start ``writer`` with ``partitions`` shuffle (and state) partitions.
-
-    A streaming query runs on a copy of the session taken when it starts,
-    so the setting applies to this query only and the session's own value is
-    put back at once. A query resumed from a checkpoint keeps the count it
-    was first started with.
-    """
-    if partitions is None:
-        return writer.start()
-    old = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(int(partitions)))
-    try:
+# Micro-batches between snapshots of the current ratings.
+SNAPSHOT_EVERY = 20
+NEWEST_FIRST = ["ts", "received_at", "rating"]
+BATCH_ROWS = T.StructType([*RATING_EVENTS_SCHEMA, T.StructField("batch", T.LongType())])
+MONTH_ROWS = T.StructType([*BATCH_ROWS, T.StructField("month", T.DateType())])
+
+
+def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed's Parquet files at ``path`` (a folder or pattern) as a stream."""
+    reader = spark.readStream.schema(RATING_EVENTS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def _start(
+    feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if not available_now:
         return writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, old)
-
-
-def read_feed(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder of feed files as a stream, in arrival order."""
-    return (
-        spark.readStream.schema(RATING_EVENTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
-
-
-def _newest_per_pair(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the greatest (ts, received_at, rating) of one pair; emit changes."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        ts = pdf["ts"].to_numpy()
-        rec = pdf["received_us"].to_numpy()
-        rating = pdf["rating"].to_numpy()
-        i = np.lexsort((rating, rec, ts))[-1]
-        cand = (int(ts[i]), int(rec[i]), float(rating[i]))
-        if best is None or cand > tuple(best):
-            best = cand
-    if best is None or (old is not None and tuple(best) == tuple(old)):
-        return
-    state.update(best)
-    yield pd.DataFrame(
-        {
-            "user_id": [int(key[0])],
-            "movie_id": [int(key[1])],
-            "rating": [best[2]],
-            "ts": [best[0]],
-            "received_us": [best[1]],
-            "old_rating": [None if old is None else float(old[2])],
-            "is_new": [old is None],
-        }
-    )
-
-
-def _latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> int | None:
-    """Greatest N of the complete ``<prefix>N`` sub-folders of ``folder``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    versions = [
-        int(st.getPath().getName()[len(prefix):])
-        for st in fs.listStatus(p)
-        if st.getPath().getName().startswith(prefix)
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return max(versions) if versions else None
-
-
-def _batch_path(folder: str, batch_id: int) -> str:
-    return f"{folder}/batch={batch_id}"
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 class CurrentRatingsStream:
-    """Current ratings, movie statistics and Model 6 effects from the feed."""
+    """Current ratings, movie statistics and Model 6 effects from the feed.
+
+    With ``refit_lambda`` the effects are refitted from the whole current table
+    every ``refit_every`` batches, and after the last batch of a run that drains
+    the feed.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         home: str,
         refit_lambda: float | None = None,
-        compact_every: int = COMPACT_EVERY,
-        partitions: int | None = None,
         refit_every: int = 1,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
         self.spark = spark
         self.home = home.rstrip("/")
         self.refit_lambda = refit_lambda
-        self.compact_every = compact_every
-        # State-store partitions on first start; None keeps the session's.
-        self.partitions = partitions
-        # Micro-batches between refits of the effects. A refit reads the
-        # whole current table, so on a large table it should be rare; a run
-        # that drains the feed always publishes after its last batch.
-        self.refit_every = max(1, int(refit_every))
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.home}/changes"
-
-    @property
-    def movie_deltas_path(self) -> str:
-        return f"{self.home}/movie_deltas"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.home}/quarantine"
-
-    @property
-    def effects_path(self) -> str:
-        return f"{self.home}/effects"
-
-    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.persist()
-        changes.select("user_id", "movie_id", "rating", "ts", "received_us").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(self.changes_path, batch_id))
-        deltas = changes.groupBy("movie_id").agg(
-            F.sum(F.when(F.col("is_new"), 1).otherwise(0)).cast("bigint").alias("dn"),
-            F.sum(F.col("rating") - F.coalesce(F.col("old_rating"), F.lit(0.0))).alias("dsum"),
-        )
-        deltas.write.mode("overwrite").parquet(_batch_path(self.movie_deltas_path, batch_id))
-        changes.unpersist()
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-        if self.refit_lambda is not None and (batch_id + 1) % self.refit_every == 0:
-            self.publish_effects(batch_id)
-
-    def _publish_if_behind(self) -> None:
-        """Publish effects for the newest written batch if none exist for it."""
-        latest = _latest_version(self.spark, self.changes_path, prefix="batch=")
-        published = _latest_version(self.spark, self.effects_path)
-        if latest is not None and (published is None or published < latest):
-            self.publish_effects(latest)
-
-    def _snapshot_path(self, name: str, version: int) -> str:
-        return f"{self.home}/snapshots/{name}/v={version}"
-
-    def _latest_snapshot(self, name: str) -> int | None:
-        return _latest_version(self.spark, f"{self.home}/snapshots/{name}")
-
-    def compact(self, version: int) -> None:
-        """Fold every change up to batch ``version`` into one snapshot per table.
-
-        Readers then take the newest snapshot plus later batches only. A
-        replayed compaction rewrites the same snapshot.
-        """
-        current = self._current_rows(upto=version)
-        current.write.mode("overwrite").parquet(self._snapshot_path("current", version))
-        stats = self._movie_sums(upto=version)
-        stats.write.mode("overwrite").parquet(self._snapshot_path("movie_stats", version))
-
-    def _current_rows(self, upto: int | None = None) -> DataFrame:
-        changes = self.spark.read.parquet(self.changes_path)
-        if upto is not None:
-            changes = changes.where(F.col("batch") <= upto)
-        v = self._latest_snapshot("current")
-        if v is not None and (upto is None or v <= upto):
-            base = self.spark.read.parquet(self._snapshot_path("current", v))
-            changes = changes.where(F.col("batch") > v).unionByName(
-                base.withColumn("batch", F.lit(v))
-            )
-        best = changes.groupBy("user_id", "movie_id").agg(
-            F.max(F.struct("batch", "ts", "received_us", "rating")).alias("b")
-        )
-        return best.select(
-            "user_id",
-            "movie_id",
-            F.col("b.rating").alias("rating"),
-            F.col("b.ts").alias("ts"),
-            F.col("b.received_us").alias("received_us"),
-        )
-
-    def _movie_sums(self, upto: int | None = None) -> DataFrame:
-        deltas = self.spark.read.parquet(self.movie_deltas_path)
-        if upto is not None:
-            deltas = deltas.where(F.col("batch") <= upto)
-        v = self._latest_snapshot("movie_stats")
-        if v is not None and (upto is None or v <= upto):
-            base = self.spark.read.parquet(self._snapshot_path("movie_stats", v))
-            deltas = deltas.where(F.col("batch") > v).unionByName(
-                base.withColumn("batch", F.lit(v))
-            )
-        return deltas.groupBy("movie_id").agg(
-            F.sum("dn").cast("bigint").alias("dn"), F.sum("dsum").alias("dsum")
-        )
-
-    def run(self, feed: DataFrame, available_now: bool = True):
-        """Start (or resume) the two queries; with ``available_now``, drain and stop."""
-        checked = with_reject_reason(feed.select(*EVENT_COLUMNS))
-        quarantine = (
-            checked.where(F.col("reject_reason").isNotNull())
-            .writeStream.format("parquet")
-            .option("path", self.quarantine_path)
-            .option("checkpointLocation", f"{self.home}/_checkpoints/quarantine")
-        )
-        accepted = checked.where(F.col("reject_reason").isNull()).select(
-            "user_id",
-            "movie_id",
-            "rating",
-            "ts",
-            F.unix_micros(F.col("received_at")).alias("received_us"),
-        )
-        changes = accepted.groupBy("user_id", "movie_id").applyInPandasWithState(
-            _newest_per_pair,
-            CHANGE_SCHEMA,
-            PAIR_STATE_SCHEMA,
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        current = (
-            changes.writeStream.outputMode("update")
-            .foreachBatch(self._write_batch)
-            .option("checkpointLocation", f"{self.home}/_checkpoints/current")
-        )
-        if available_now:
-            quarantine = quarantine.trigger(availableNow=True)
-            current = current.trigger(availableNow=True)
-        queries = [
-            quarantine.start(),
-            start_with_partitions(current, self.spark, self.partitions),
-        ]
-        if available_now:
-            for q in queries:
-                q.awaitTermination()
-            if self.refit_lambda is not None:
-                self._publish_if_behind()
-        return queries
+        self.refit_every = refit_every
+        self.snapshot_every = snapshot_every
+        self.snapshots = VersionedTable(spark, f"{self.home}/snapshots")
+        self.effects = VersionedTable(spark, f"{self.home}/effects")
+
+    def run(self, feed: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Start or resume; with ``available_now``, process what is there and stop."""
+        query = _start(feed, self._write_batch, f"{self.home}/checkpoint", available_now)
+        if available_now and self.refit_lambda is not None:
+            newest = self._batches().agg(F.max("batch")).first()[0]
+            if newest is not None and newest != self.effects.latest_version():
+                self.publish_effects(newest)
+        return query
+
+    def _write_batch(self, events: DataFrame, batch: int) -> None:
+        validate_rating_events(events).write.mode("overwrite").parquet(
+            f"{self.home}/quarantine/batch={batch}"
+        )
+        newest_per_pair(accepted_rating_events(events), NEWEST_FIRST).write.mode("overwrite").parquet(
+            f"{self.home}/ratings/batch={batch}"
+        )
+        if (batch + 1) % self.snapshot_every == 0:
+            self.snapshots.write(self._newest(batch), batch)
+        if self.refit_lambda is not None and (batch + 1) % self.refit_every == 0:
+            self.publish_effects(batch)
+
+    def _batches(self) -> DataFrame:
+        return self.spark.read.schema(BATCH_ROWS).parquet(f"{self.home}/ratings")
+
+    def _newest(self, before: int | None = None) -> DataFrame:
+        """The newest snapshot (older than ``before``) and all batches after it, one row per pair."""
+        rows = self._batches()
+        version = self.snapshots.latest_version(before)
+        if version is not None:
+            rows = rows.where(F.col("batch") > version)
+        rows = rows.drop("batch")
+        if version is not None:
+            rows = rows.unionByName(self.snapshots.read(version))
+        return newest_per_pair(rows, NEWEST_FIRST)
 
     def current_ratings(self) -> DataFrame:
-        """The current-ratings table: newest snapshot plus later changes."""
-        return self._current_rows().select("user_id", "movie_id", "rating", "ts")
+        """One row per user and movie: the newest valid rating so far."""
+        return self._newest().select("user_id", "movie_id", "rating", "ts")
 
     def movie_stats(self) -> DataFrame:
-        """Per movie: current pair count and mean rating, from summed deltas."""
-        sums = self._movie_sums()
-        return sums.where(F.col("dn") > 0).select(
-            "movie_id", F.col("dn").alias("n"), (F.col("dsum") / F.col("dn")).alias("mean_rating")
+        """Per movie: how many users rate it now, and their mean rating."""
+        return self._newest().groupBy("movie_id").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")
         )
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        return self.spark.read.parquet(f"{self.home}/quarantine").drop("batch")
 
-    def publish_effects(self, version: int) -> DataFrame:
+    def publish_effects(self, version: int) -> None:
         """Refit Model 6 on the current table and write it as ``version``."""
-        lam = self.refit_lambda
-        model = fit_bias_model(self.current_ratings(), lam, lam)
+        model = fit_bias_model(self.current_ratings(), self.refit_lambda, self.refit_lambda)
         movies = model.movie_effects.select(
-            F.lit("movie").alias("side"), F.col("movie_id").alias("id"), F.col("n_i").alias("n"),
-            F.col("b_i").alias("effect"),
+            F.lit("movie").alias("side"), F.col("movie_id").alias("id"),
+            F.col("n_i").cast("long").alias("n"), F.col("b_i").alias("effect"),
         )
         users = model.user_effects.select(
-            F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("n_u").alias("n"),
-            F.col("b_u").alias("effect"),
-        )
-        n_total = movies.agg(F.sum("n").alias("n"))
-        mu = n_total.select(
-            F.lit("mu").alias("side"), F.lit(None).cast("bigint").alias("id"),
-            F.col("n").cast("bigint").alias("n"), F.lit(model.mu).cast("double").alias("effect"),
+            F.lit("user").alias("side"), F.col("user_id").alias("id"),
+            F.col("n_u").cast("long").alias("n"), F.col("b_u").alias("effect"),
         )
-        table = movies.unionByName(users).unionByName(mu).select(
-            "side", F.col("id").cast("bigint"), F.col("n").cast("bigint"), "effect"
+        mean = movies.agg(F.sum("n").alias("n")).select(
+            F.lit("mu").alias("side"), F.lit(None).cast("long").alias("id"), "n",
+            F.lit(model.mu).cast("double").alias("effect"),
         )
-        path = f"{self.effects_path}/v={version}"
-        table.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        self.effects.write(movies.unionByName(users).unionByName(mean), version)
 
     def latest_effects(self) -> DataFrame:
         """The newest published version of the effect table."""
-        v = _latest_version(self.spark, self.effects_path)
-        return self.spark.read.parquet(f"{self.effects_path}/v={v}")
+        return self.effects.read()
 
 
 class DailyCountsStream:
-    """On-time and late rating counts per UTC day of ``ts``."""
+    """On-time and late rating counts per UTC day on which ratings were given."""
 
-    def __init__(self, spark: SparkSession, home: str, partitions: int | None = None):
+    def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
         self.home = home.rstrip("/")
-        # State-store partitions on first start; None keeps the session's.
-        self.partitions = partitions
+        self.closed_days = VersionedTable(spark, f"{self.home}/closed_days")
+
+    def run(self, feed: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Start or resume; with ``available_now``, process what is there and stop."""
+        return _start(feed, self._write_batch, f"{self.home}/checkpoint", available_now)
+
+    def _write_batch(self, events: DataFrame, batch: int) -> None:
+        month = F.trunc(utc_date(F.unix_seconds("received_at")), "month")
+        rows = accepted_rating_events(events).withColumn("month", month)
+        # Ranges keep a month's rows in few files and split a busy month over tasks.
+        rows.repartitionByRange("month", "user_id", "movie_id").write.mode("overwrite").partitionBy(
+            "month"
+        ).parquet(f"{self.home}/accepted/batch={batch}")
+
+        accepted = self.spark.read.schema(MONTH_ROWS).parquet(f"{self.home}/accepted")
+        # At most one value a calendar month.
+        touched = [r.month for r in accepted.where(F.col("batch") == batch).select("month").distinct().collect()]
+        copies_gone = (
+            accepted.where((F.col("batch") <= batch) & F.col("month").isin(touched)).drop("batch").distinct()
+        )
+        day = utc_date(F.col("ts"))
+        on_time = F.unix_seconds("received_at") < utc_day_start_seconds(day) + ON_TIME_DAYS * SECONDS_PER_DAY
+        copies_gone.groupBy("month", day.alias("day")).agg(
+            F.count_if(on_time).alias("n_on_time"),
+            F.count_if(~on_time).alias("n_late"),
+            F.max("received_at").alias("newest"),
+        ).write.mode("overwrite").parquet(f"{self.home}/counts/batch={batch}")
 
-    @property
-    def counts_path(self) -> str:
-        return f"{self.home}/day_counts"
+        newest = self._counts().agg(F.unix_seconds(F.max("newest"))).first()[0]
+        end = utc_day_start_seconds(F.col("day")) + ON_TIME_DAYS * SECONDS_PER_DAY
+        self.closed_days.write(self.daily_counts().where(end <= F.lit(newest)), batch)
 
-    @property
-    def closed_path(self) -> str:
-        return f"{self.home}/closed_days"
-
-    def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        day = utc_date(F.col("ts"))
-        deadline = utc_day_start_seconds(day) + F.lit(ON_TIME_DAYS * SECONDS_PER_DAY)
-        on_time = F.unix_seconds(F.col("received_at")) < deadline
-        counts = rows.groupBy(day.alias("day")).agg(
-            F.count(F.when(on_time, 1)).alias("n_on_time"),
-            F.count(F.when(~on_time, 1)).alias("n_late"),
-            F.max("received_at").alias("max_received"),
-        )
-        counts.write.mode("overwrite").parquet(_batch_path(self.counts_path, batch_id))
-        totals = self.daily_counts()
-        # The newest delivery time seen so far: one value, read as a scalar.
-        seen = self.spark.read.parquet(self.counts_path).agg(F.max("max_received")).first()[0]
-        closed = totals.where(
-            utc_day_start_seconds(F.col("day")) + F.lit(ON_TIME_DAYS * SECONDS_PER_DAY)
-            <= F.unix_seconds(F.lit(seen).cast("timestamp"))
-        )
-        closed.write.mode("overwrite").parquet(f"{self.closed_path}/v={batch_id}")
-
-    def run(self, feed: DataFrame, available_now: bool = True):
-        checked = with_reject_reason(feed.select(*EVENT_COLUMNS))
-        accepted = (
-            checked.where(F.col("reject_reason").isNull())
-            .drop("reject_reason")
-            .dropDuplicates(EVENT_COLUMNS)  # without a watermark, so no late file is dropped
-        )
-        writer = (
-            accepted.writeStream.foreachBatch(self._write_batch)
-            .option("checkpointLocation", f"{self.home}/_checkpoints/daily")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        q = start_with_partitions(writer, self.spark, self.partitions)
-        if available_now:
-            q.awaitTermination()
-        return q
+    def _counts(self) -> DataFrame:
+        schema = "month date, day date, n_on_time long, n_late long, newest timestamp, batch long"
+        return self.spark.read.schema(schema).parquet(f"{self.home}/counts")
 
     def daily_counts(self) -> DataFrame:
-        counts = self.spark.read.parquet(self.counts_path)
-        return counts.groupBy("day").agg(
-            F.sum("n_on_time").cast("bigint").alias("n_on_time"),
-            F.sum("n_late").cast("bigint").alias("n_late"),
+        """Per day: on-time and late ratings, by the last count of each month of receipt."""
+        last = self._counts().groupBy("month", "day").agg(
+            F.max(F.struct("batch", "n_on_time", "n_late")).alias("last")
+        )
+        return last.groupBy("day").agg(
+            F.sum("last.n_on_time").alias("n_on_time"), F.sum("last.n_late").alias("n_late")
         )
