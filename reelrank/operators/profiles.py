@@ -4,6 +4,9 @@ Charts of the ratings are kept as the tables they would draw. Every
 histogram uses the same rule: values rounded to 6 decimals, nulls skipped,
 ``bins`` equal-width, left-closed bins on ``[lo, hi]`` with ``hi`` in the last
 bin, and one row per bin (empty bins included, with ``n = 0``).
+
+Where there is a ``weight_col``, a row counts that many times: the number of a
+movie's genres gives the same profile as one row per rating and genre.
 """
 
 from __future__ import annotations
@@ -14,26 +17,38 @@ from pyspark.sql import functions as F
 from reelrank.functions import time as TM
 
 
-def movie_mean_rating(train: DataFrame) -> DataFrame:
+def _count(weight_col: str | None) -> Column:
+    return F.sum(weight_col).cast("long") if weight_col else F.count(F.lit(1))
+
+
+def _mean_rating(weight_col: str | None) -> Column:
+    if not weight_col:
+        return F.avg("rating")
+    return F.sum(F.col(weight_col) * F.col("rating")) / F.sum(weight_col)
+
+
+def movie_mean_rating(train: DataFrame, weight_col: str | None = None) -> DataFrame:
     """Per movie: ``n_i`` training ratings and their ``mean_rating``."""
     return train.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_i"), F.avg("rating").alias("mean_rating")
+        _count(weight_col).alias("n_i"), _mean_rating(weight_col).alias("mean_rating")
     )
 
 
-def user_rating_count(train: DataFrame) -> DataFrame:
+def user_rating_count(train: DataFrame, weight_col: str | None = None) -> DataFrame:
     """Per user: ``n_u`` training ratings."""
-    return train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u"))
+    return train.groupBy("user_id").agg(_count(weight_col).alias("n_u"))
 
 
-def user_mean_rating(train: DataFrame) -> DataFrame:
+def user_mean_rating(train: DataFrame, weight_col: str | None = None) -> DataFrame:
     """Per user: ``n_u`` and ``mean_rating``."""
     return train.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_u"), F.avg("rating").alias("mean_rating")
+        _count(weight_col).alias("n_u"), _mean_rating(weight_col).alias("mean_rating")
     )
 
 
-def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
+def histogram(
+    values: DataFrame, col: str, bins: int = 30, weight_col: str | None = None
+) -> DataFrame:
     """``bin, lower, upper, n`` for ``bins`` equal-width bins of ``col``.
 
     The two bounds come back to the driver as one aggregate row and enter
@@ -41,9 +56,10 @@ def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     at most ``bins`` groups, joined to the ``bins`` edge rows.
     """
     spark = values.sparkSession
-    x = values.select(F.round(F.col(col).cast("double"), 6).alias("x")).where(
-        F.col("x").isNotNull()
-    )
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    x = values.select(
+        F.round(F.col(col).cast("double"), 6).alias("x"), weight.alias("w")
+    ).where(F.col("x").isNotNull())
     b = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     schema = "bin int, lower double, upper double, n long"
     if b is None or b["lo"] is None:
@@ -55,9 +71,7 @@ def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     else:
         raw_bin = F.floor((F.col("x") - F.lit(lo)) / F.lit(w)) + 1
         bin_no = F.least(raw_bin, F.lit(bins))
-    counts = x.select(bin_no.cast("int").alias("bin")).groupBy("bin").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = x.groupBy(bin_no.cast("int").alias("bin")).agg(F.sum("w").alias("n"))
     edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).select(
         "bin",
         (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
@@ -76,16 +90,19 @@ def floor_div(value: Column, width: int) -> Column:
     return F.call_function("div", value - F.pmod(value, w), w)
 
 
-def rating_matrix_tiles(train: DataFrame, w: int = 1, h: int = 1) -> DataFrame:
+def rating_matrix_tiles(
+    train: DataFrame, w: int = 1, h: int = 1, weight_col: str | None = None
+) -> DataFrame:
     """Ratings per (user tile, movie tile) with their mean; empty tiles absent."""
     return (
         train.select(
             floor_div(F.col("user_id"), w).alias("user_tile"),
             floor_div(F.col("movie_id"), h).alias("movie_tile"),
             "rating",
+            *([weight_col] if weight_col else []),
         )
         .groupBy("user_tile", "movie_tile")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+        .agg(_count(weight_col).alias("n"), _mean_rating(weight_col).alias("mean_rating"))
     )
 
 

@@ -6,7 +6,8 @@ from:
 1. quarantine feed rows that cannot be real ratings (written as a table);
 2. keep the newest valid rating per (user, movie), the rating set R
    (written as a table, sorted by key);
-3. split R into a seeded, stratified 10% holdout and training rows;
+3. split R into a seeded, stratified 10% holdout and training rows (written
+   as a table, so the repair's several reads don't rank the rows again);
 4. move holdout rows whose user or movie is unseen in training into
    training;
 5. attach the raw catalogue title and genres (left join, so uncatalogued
@@ -42,6 +43,7 @@ class PreparedSplit:
     store: Store
     quarantine: DataFrame
     ratings: DataFrame
+    assigned: DataFrame
     table: DataFrame
 
     @property
@@ -75,27 +77,21 @@ def build_split(
     ratings = store.write(
         current_ratings(events), "current_ratings", sort_by=["user_id", "movie_id"]
     )
-    split = cold_start_repair(stratified_holdout(ratings, seed=seed, p=p).drop("stratum"))
-    enriched = enrich_ratings(split, movie_catalog(spark, data_dir))
+    assigned = store.write(
+        stratified_holdout(ratings, seed=seed, p=p), "assigned", partition_by=["split"]
+    )
+    repaired = cold_start_repair(assigned.drop("stratum"))
+    enriched = enrich_ratings(repaired, movie_catalog(spark, data_dir))
     table = store.write(
         enriched.select(*SPLIT_COLUMNS, "moved"), "train_holdout", partition_by=["split"]
     )
-    return PreparedSplit(store, quarantine, ratings, table)
+    return PreparedSplit(store, quarantine, ratings, assigned, table)
 
 
 def _input_signature(spark: SparkSession, paths: list[str]) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        total, latest = 0, 0
-        for st in fs.listStatus(hp):
-            total += st.getLen()
-            latest = max(latest, st.getModificationTime())
-        sig.append((p, total, latest))
-    return tuple(sig)
+    """Number, bytes and newest change of the tables' files, sub-folders included."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first())
 
 
 _PREPARED: dict[tuple, PreparedSplit] = {}
@@ -203,8 +199,7 @@ def current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded, stratified 10% holdout of R, before cold-start repair."""
-    split = stratified_holdout(prepared_split(spark, data_dir).ratings, seed=1, p=0.1)
-    return split.select("user_id", "movie_id", "rating", "ts", "stratum", "split")
+    return prepared_split(spark, data_dir).assigned.select("user_id", "movie_id", "rating", "ts", "stratum", "split")
 
 
 def cold_start_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
