@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 WINDOW_TOKENS = 4096
 #: Text bytes in one shard, which bound a task's memory.
 SHARD_BYTES = 4 << 20
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Words and parts of words whose ids a worker remembers.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 500_000, 600_000
 #: BM25 saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
 
@@ -31,16 +31,21 @@ K1, B = 1.2, 0.75
 MARKS = ".,;:!?*#$%&|"
 
 
-class WordTokenizer:
-    """Token ids of single words as little-endian 32-bit integers; remembers what it saw."""
+class WordTokenizer(dict):
+    """Token ids of single words as little-endian 32-bit integers.
+
+    Remembers words as they are written and, as many words are rare, also their
+    parts in clean form, which words in other cases or with other marks share.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known = {"": b""}
+        self.model = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
         self.letters: dict[str, str | None] = {}
         # Plain words can skip the tokenizer's clean-up if it only lower-cases and parts marks from letters.
         probe = "Window?!"
-        self.plain = self._plain_ids(probe) == self.tokenizer.encode(probe, add_special_tokens=False).ids
+        self.plain = self._plain_ids(probe) == self._full_ids(probe)
 
     def _letter(self, letter: str) -> str | None:
         """A Latin letter as the model gets it, or None if it isn't a single part."""
@@ -48,13 +53,22 @@ class WordTokenizer:
         parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(clean) if self.tokenizer.pre_tokenizer else []
         return parts[0][0] if len(parts) == 1 and len(clean) == 1 else None
 
-    def _plain_ids(self, word: str) -> list[int] | None:
+    def _part_ids(self, part: str) -> bytes:
+        found = self.parts.get(part)
+        if found is None:
+            found = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+            self.parts[part] = found
+        return found
+
+    def _plain_ids(self, word: str) -> bytes | None:
         """Ids of a word of Latin letters with marks after it; None for any other."""
         letters = word.rstrip(MARKS)
-        if not letters.isalpha() or max(letters) >= "\u0300":
+        if not letters.isalpha():
             return None
         if letters.isascii():
             clean = letters.lower()
+        elif max(letters) >= "\u0300":
+            return None
         else:
             for letter in set(letters).difference(self.letters):
                 self.letters[letter] = self._letter(letter)
@@ -62,21 +76,23 @@ class WordTokenizer:
             if None in each:
                 return None
             clean = "".join(each)
-        found = [token.id for token in self.tokenizer.model.tokenize(clean)]
-        if len(letters) < len(word):
-            found += [token.id for token in self.tokenizer.model.tokenize(word[len(letters) :])]
+        found = self._part_ids(clean)
+        return found + self._part_ids(word[len(letters) :]) if len(letters) < len(word) else found
+
+    def _full_ids(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._plain_ids(word) if self.plain else None
+        self[word] = found = self._full_ids(word) if found is None else found
         return found
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        for word in set(words).difference(self.known):
-            found = self._plain_ids(word) if self.plain else None
-            if found is None:
-                found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            self.known[word] = array("I", found).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
