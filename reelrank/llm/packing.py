@@ -1,16 +1,20 @@
 """Packing documents into fixed training windows with lexically similar neighbours.
 
-Documents are tokenized and dealt over shards of bounded size. Each shard has a
-BM25 inverted index over token ids. A window starts with the longest document
-left; the index ranks the unused documents by their likeness to it, and the best
-ones that fit fill the window. When none fits, the best one is cut and its rest
-stays available, so only the last window of a shard can have free room.
+Documents are tokenized and put in an order in which those that share rare tokens
+are close. The order is cut into shards of bounded size, so a document's likes are
+in its own shard, however many shards there are. Each shard has a BM25 inverted
+index over token ids, weighted by how rare tokens are in all documents. A window
+starts with the longest document left; the index ranks the unused documents by
+their likeness to it, and the best ones that fit fill the window. When none fits,
+the best one is cut and its rest stays available, so only the last window of a
+shard can have free room.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,9 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelrank.store import Store
+
 WINDOW_TOKENS = 4096
 #: Text bytes in one shard, which bound a task's memory.
 SHARD_BYTES = 4 << 20
+#: Documents looked at per shard to find where to cut the order.
+SAMPLED_PER_SHARD = 64
 #: Words and parts of words whose ids a worker remembers.
 REMEMBERED_WORDS, REMEMBERED_PARTS = 500_000, 600_000
 #: BM25 saturation of term counts and weight of document length.
@@ -98,14 +106,17 @@ class WordTokenizer(dict):
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
-def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[Column], Column]:
-    """A function of a text column giving its ids and ``end_id`` as little-endian 32-bit integers.
+def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> tuple[Callable[[Column], Column], str]:
+    """A function of a text column giving its ids and ``end_id`` as little-endian integers, and their NumPy type.
 
-    The file must be one whose tokenizer splits at white space, so words can be
-    tokenized one by one and remembered. It is read here and sent to executors.
+    The integers have 16 bits if all ids fit, else 32. The file must be one whose
+    tokenizer splits at white space, so words can be tokenized one by one and
+    remembered. It is read here and sent to executors.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
+    largest = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
+    kind = "<u2" if largest < 1 << 16 else "<u4"
     key = hash(definition.value)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -114,15 +125,119 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(definition.value)
         for texts in batches:
-            yield pa.array([_tokenizers[key].ids(t.as_py() or "") + end for t in texts], pa.binary())
+            ids = (_tokenizers[key].ids(t.as_py() or "") + end for t in texts)
+            yield pa.array([np.frombuffer(i, "<u4").astype(kind).tobytes() for i in ids], pa.binary())
+
+    return run, kind
+
+
+@dataclass
+class TokenStatistics:
+    """How tokens are spread over all documents."""
+
+    documents: int
+    mean_length: float
+    #: For each token id, the number of documents that have it.
+    found: np.ndarray
+
+    def rarity(self) -> np.ndarray:
+        """BM25 weight of each token id."""
+        return np.log1p((self.documents - self.found + 0.5) / (self.found + 0.5))
+
+    def grouping_ranks(self) -> np.ndarray:
+        """For each token id, its place among those that documents are grouped by, below 2**16.
+
+        Places are drawn at random, rare tokens mostly first. The first token of
+        two documents is then the same with a chance equal to the share of their
+        tokens, weighted by rarity, that both have. Tokens of a single document
+        group nothing and come last.
+        """
+        drawn = -np.log1p(-np.random.default_rng(0).random(len(self.found))) / self.rarity()
+        drawn[self.found < 2] = np.inf
+        ranks = np.empty(len(drawn), np.int64)
+        ranks[np.argsort(drawn, kind="stable")] = np.arange(len(drawn))
+        return ranks * (1 << 16) // max(len(drawn), 1 << 16)
+
+
+def token_statistics(rows: DataFrame, kind: str) -> TokenStatistics:
+    """Statistics of the column ``ids``, whose integers are of NumPy type ``kind``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                own = np.frombuffer(ids.as_py(), kind)
+                if (most := int(own.max())) >= len(found):
+                    found = np.append(found, np.zeros(most + 1 - len(found), np.int64))
+                found[own_tokens(own)] += 1
+        tokens = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(found[tokens])], ["token", "found"])
+
+    size = np.dtype(kind).itemsize
+    documents, mean_length = rows.agg(F.count("*"), F.avg(F.octet_length("ids") / size)).first()
+    # A row for each token of the vocabulary.
+    counts = rows.select("ids").mapInArrow(count, "token long, found long").groupBy("token").agg(F.sum("found").alias("found"))
+    counts = counts.toArrow()
+    tokens = counts["token"].to_numpy()
+    found = np.zeros(tokens.max(initial=0) + 1, np.int64)
+    found[tokens] = counts["found"].to_numpy()
+    return TokenStatistics(documents, mean_length or 0.0, found)
+
+
+def own_tokens(ids: np.ndarray) -> np.ndarray:
+    """The distinct ids of a document."""
+    seen = np.zeros(int(ids.max()) + 1, bool)
+    seen[ids] = True
+    return np.flatnonzero(seen)
+
+
+def grouping_key(ranks: np.ndarray) -> int:
+    """The three smallest distinct ranks of a document's tokens in 48 bits, the smallest first."""
+    key = 0
+    for _ in range(3):
+        least = int(ranks.min(initial=(1 << 16) - 1))
+        key = key << 16 | least
+        ranks = ranks[ranks > least]
+    return key
+
+
+def shard_of(rows: DataFrame, kind: str, statistics: TokenStatistics) -> Column:
+    """The shard of each row of (id, bytes, ids): neighbours in the order of grouping keys share one.
+
+    Documents with equal keys go in order of a hash of their ids, so that a large
+    group of copies is cut into several shards as well.
+    """
+    total = rows.agg(F.sum("bytes")).first()[0] or 0
+    shards = total // SHARD_BYTES + 1
+    if shards == 1:
+        return F.lit(0)
+    ranks = rows.sparkSession.sparkContext.broadcast(statistics.grouping_ranks())
+
+    @F.arrow_udf("long")
+    def key(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            yield pa.array([grouping_key(ranks.value[np.frombuffer(d.as_py(), kind)]) for d in documents], pa.int64())
 
-    return run
+    place = F.shiftleft(key("ids"), 15) + F.pmod(F.xxhash64("id"), F.lit(1 << 15))
+    share = min(1.0, SAMPLED_PER_SHARD * shards / statistics.documents)
+    sample = rows.sample(share, 0).select(place.alias("place"), "bytes").toArrow().sort_by("place")
+    places, filled = sample["place"].to_numpy(), np.cumsum(sample["bytes"].to_numpy())
+    if not len(places):
+        return F.lit(0)
+    cuts = np.searchsorted(filled, filled[-1] * np.arange(1, shards) / shards)
+    cuts = rows.sparkSession.sparkContext.broadcast(places[cuts])
+
+    @F.arrow_udf("long")
+    def shard(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts.value, places.to_numpy(zero_copy_only=False), side="right"), pa.int64())
+
+    return shard(place)
 
 
 class Bm25Index:
     """Inverted index of a shard: for each token, the documents that have it and what it adds to their score."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], statistics: TokenStatistics):
         lengths = np.array([len(d) for d in documents])
         pairs = np.concatenate(documents).astype(np.int64) * len(documents)
         pairs += np.repeat(np.arange(len(documents)), lengths)
@@ -132,9 +247,8 @@ class Bm25Index:
         tokens = pairs // self.size
         self.tokens, self.start = np.unique(tokens, return_index=True)
         self.found = np.diff(np.append(self.start, len(tokens)))
-        rarity = np.log1p((self.size - self.found + 0.5) / (self.found + 0.5))
-        fullness = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weight = np.repeat(rarity, self.found) * counts * (K1 + 1) / (counts + fullness[self.document])
+        fullness = K1 * (1 - B + B * lengths / statistics.mean_length)
+        self.weight = statistics.rarity()[tokens] * counts * (K1 + 1) / (counts + fullness[self.document])
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """BM25 score of every document for the distinct tokens of ``query``."""
@@ -145,7 +259,9 @@ class Bm25Index:
         return np.bincount(self.document[at], self.weight[at], minlength=self.size)
 
 
-def fill_windows(documents: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
+def fill_windows(
+    documents: list[np.ndarray], window: int, statistics: TokenStatistics
+) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, window number, offset) that hold every token once."""
     pieces, number = [], 0
     total = np.array([len(d) for d in documents])
@@ -158,7 +274,7 @@ def fill_windows(documents: list[np.ndarray], window: int) -> list[tuple[int, in
     left = total - start
     if not left.any():
         return pieces
-    index = Bm25Index(documents)
+    index = Bm25Index(documents, statistics)
     while left.any():
         chosen, offset = int(left.argmax()), 0
         scores = index.scores(documents[chosen])
@@ -193,22 +309,27 @@ def pack_documents(
     and ``offset``. Null texts are empty and give the end token alone. Repeated
     rows are packed once each. Equally similar documents go in order of id.
     """
-    tokenize = token_ids(docs.sparkSession, tokenizer_file, end_id)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    shard = F.pmod(F.xxhash64(id_col), F.lit(size // SHARD_BYTES + 1))
-    rows = docs.select(F.col(id_col).alias("id"), shard.alias("shard"), tokenize(F.col(text_col)).alias("ids"))
+    spark = docs.sparkSession
+    tokenize, kind = token_ids(spark, tokenizer_file, end_id)
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    rows = Store.for_run(spark, "packing").write(
+        docs.select(F.col(id_col).alias("id"), size.alias("bytes"), tokenize(F.col(text_col)).alias("ids")), "tokens"
+    )
+    statistics = token_statistics(rows, kind)
+    shared = spark.sparkContext.broadcast(statistics)
+    rows = rows.select("id", shard_of(rows, kind, statistics).alias("shard"), "ids")
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["id", "ids"], ignore_index=True)
-        documents = [np.frombuffer(ids, "<u4") for ids in part["ids"]]
-        pieces = fill_windows(documents, window)
+        documents = [np.frombuffer(ids, kind) for ids in part["ids"]]
+        pieces = fill_windows(documents, window, shared.value)
         which, start, length, number, offset = np.array(pieces, np.int64).T
         return pd.DataFrame(
             {
                 "id": part["id"].to_numpy()[which],
                 "start": start,
                 "length": length,
-                "ids": [documents[k][a : a + n].tobytes() for k, a, n in zip(which, start, length)],
+                "ids": [documents[k][a : a + n].astype("<u4").tobytes() for k, a, n in zip(which, start, length)],
                 "doc_tokens": np.array([len(d) for d in documents])[which],
                 "sequence_id": (int(part["shard"].iloc[0]) << 32) + number,
                 "offset": offset,

@@ -137,6 +137,21 @@ def test_packing_holds_every_token_once(spark):
     assert max(sizes) <= 64 and sum(s < 64 for s in sizes) <= 1
 
 
+def test_packing_brings_likes_together_from_all_documents(spark, monkeypatch):
+    # Made-up topics: documents of one share rare words, whatever their ids are.
+    rng = random.Random(11)
+    topics = [["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(12)] for _ in range(40)]
+    texts = [" ".join(rng.choices(WORDS, k=20) + rng.sample(topics[i % 40], 10)) for i in range(800)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", sum(map(len, texts)) // 30)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(docs_of(spark, texts), path, 2, window=256).toPandas()
+    assert (pieces["sequence_id"] // 2**32).nunique() > 20
+    together = [own["doc_id"].mod(40).value_counts(normalize=True).max() for _, own in pieces.groupby("sequence_id")]
+    assert np.mean(together) > 0.6
+    copies = packing.pack_documents(docs_of(spark, texts[:1] * 800), path, 2, window=256).toPandas()
+    assert (copies["sequence_id"] // 2**32).value_counts().max() < len(copies) / 10
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     big = "<p>é</p>" * 300_000  # more than one chunk
     html = [None, "", "small", "small", "x" * 1000, "x" * 1000, "x" * 1000, big]
