@@ -4,8 +4,9 @@ The pages of a host share a template. Their element trees are merged into one
 style tree, whose branches are paths of tags and classes. Each branch gets an
 importance: from how its content differs between pages (the text of a menu
 repeats, an article's doesn't), how its layout differs, and what its markup
-says it is. Branches of low importance are removed from each page, and the
-blocks that stay are its text.
+says it is. Markup weighs most on hosts with few pages, content on all others.
+Branches of low importance are removed from each page, and the blocks that stay
+are its text.
 
 Only hashes of blocks are aggregated. Pages with equal markup count once, so a
 page that was copied a thousand times doesn't look like a template.
@@ -25,8 +26,9 @@ from pyspark.sql import types as T
 
 from reelrank.store import Store
 
-#: Shares of markup, content and layout in a branch's importance.
-MARKUP_SHARE, CONTENT_SHARE, LAYOUT_SHARE = 0.6, 0.3, 0.1
+#: Shares of markup, content and layout in a branch's importance, on hosts with few and with enough different pages.
+FEW_PAGES_SHARES, ENOUGH_PAGES_SHARES = (0.6, 0.3, 0.1), (0.3, 0.6, 0.1)
+ENOUGH_PAGES = 10
 #: Branches of less importance are removed.
 LEAST_IMPORTANCE = 0.5
 
@@ -57,13 +59,18 @@ NESTED_IN = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",),
 #: Markup that says a branch is, or isn't, part of the article.
 CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_NAMES = frozenset("article content entry post story main articlebody".split())
-FURNITURE_TAGS = frozenset(["nav", "aside", "footer", "form", "menu", "dialog"])
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "banner consent cookie cookies footer form gdpr login masthead menu modal nav navbar navigation newsletter notice "
+    "popup respond search share sharing sidebar signup social subscribe toolbar widget".split()
 )
+#: Markup of what differs between pages as articles do, so that only markup can tell it from them.
+APART_TAGS = frozenset(["nav", "aside", "footer", "menu", "dialog"])
+APART_NAMES = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments disqus pagination promo related "
+    "replies reply sponsor sponsored".split()
+)
+#: Weights of branches by their markup. Hidden ones are never text.
+HIDDEN, APART, FURNITURE, UNKNOWN, ARTICLE = -2.0, -1.0, 0.0, 0.5, 1.0
 COMMENT_NAMES = frozenset("comment comments reply replies".split())
 
 
@@ -79,26 +86,33 @@ def _names(attributes: str) -> tuple[frozenset[str], bool]:
 
 
 def _markup_weight(tag: str, names: frozenset[str], inherited: float) -> float:
-    """1 inside an article, 0 inside page furniture, 0.5 where markup doesn't tell."""
-    if inherited == 0 or tag in ("html", "body"):
+    """What markup says of a branch inside one of weight ``inherited``.
+
+    An article inside furniture is an article again, as wrappers of whole pages
+    have names like "content-sidebar-wrap". Among comments and teasers, which
+    are often articles of their own, only the main element is.
+    """
+    if inherited == HIDDEN or tag in ("html", "body"):
         return inherited
-    if tag in CONTENT_TAGS:
-        return 0.0 if names & COMMENT_NAMES else 1.0
-    if tag in FURNITURE_TAGS or names & FURNITURE_NAMES or tag == "header" and inherited < 1:
-        return 0.0
-    return 1.0 if names & CONTENT_NAMES else inherited
+    if tag in CONTENT_TAGS and not names & COMMENT_NAMES and (tag == "main" or inherited != APART):
+        return ARTICLE
+    if inherited == APART or tag in APART_TAGS or names & APART_NAMES:
+        return APART
+    if inherited == FURNITURE or tag == "form" or names & FURNITURE_NAMES or tag == "header" and inherited < ARTICLE:
+        return FURNITURE
+    return ARTICLE if names & CONTENT_NAMES else inherited
 
 
 def page_blocks(html: str | None) -> tuple[list[tuple[str, float, str]], dict[str, list[str]]]:
     """Blocks of a page as (branch, markup weight, text), and the child tags of each branch."""
     blocks: list[tuple[str, float, str]] = []
     layout: dict[str, list[str]] = {}
-    stack: list[tuple[str, str, float]] = [("", "", 0.5)]
+    stack: list[tuple[str, str, float]] = [("", "", UNKNOWN)]
     pieces: list[str] = []
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
-        if text:
+        if text and stack[-1][2] != HIDDEN:
             blocks.append((stack[-1][1], stack[-1][2], text))
         pieces.clear()
 
@@ -140,7 +154,7 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, float, str]], dict[st
         _, branch, weight = stack[-1]
         layout.setdefault(branch, []).append(tag)
         branch = f"{branch}/{tag}" + "".join(f".{n}" for n in sorted(names)) + "~" * hidden
-        stack.append((tag, branch, 0.0 if hidden else _markup_weight(tag, names, weight)))
+        stack.append((tag, branch, HIDDEN if hidden else _markup_weight(tag, names, weight)))
     pieces.append(html[at:])
     close_block()
     return blocks, layout
@@ -190,6 +204,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     ``pages`` has columns host and html. A feature (a block's text, or the order
     of a branch's children) that is on one page only has entropy 0 and counts
     fully; one that is on all pages of the host has entropy 1 and counts nothing.
+    With enough different pages, this outweighs what names in the markup say.
     """
     seen = (
         pages.select("host", F.xxhash64("html").alias("page"), F.explode(_features("html")).alias("f"))
@@ -205,17 +220,20 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
     # A feature spread evenly over n of m pages has entropy log n / log m.
     unlike = 1 - F.log("pages") / F.log(F.greatest("host_pages", F.lit(2)))
+    markup, content, layout = (
+        F.when(F.col("host_pages") >= ENOUGH_PAGES, enough).otherwise(few)
+        for few, enough in zip(FEW_PAGES_SHARES, ENOUGH_PAGES_SHARES)
+    )
     return (
         per_feature.join(sizes, "host")
-        .groupBy("host", "branch", "weight")
+        .groupBy("host", "host_pages", "branch", "weight")
         .agg(
             F.avg(F.when(~F.col("layout"), unlike)).alias("content"),
             F.coalesce(F.avg(F.when(F.col("layout"), unlike)), F.lit(1.0)).alias("shape"),
         )
         .select(
             "host", "branch",
-            (MARKUP_SHARE * F.col("weight") + CONTENT_SHARE * F.col("content") + LAYOUT_SHARE * F.col("shape"))
-            .alias("importance"),
+            (markup * F.col("weight") + content * F.col("content") + layout * F.col("shape")).alias("importance"),
         )
     )
 

@@ -187,6 +187,19 @@ def test_style_tree_finds_unmarked_menus(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(8)}
 
 
+def test_content_outweighs_names_in_markup(spark):
+    page = (
+        "<div class='content-sidebar-wrap'><main><div class=box>Same on all pages</div><p>Story {n}</p></main></div>"
+        "<div class=widget><p>Report {n}</p></div><div class=search>Find</div><div class=comments><p>Reply {n}</p></div>"
+        "<div hidden>Secret {n}</div>"
+    )
+    rows = [(i, "http://h.example/", page.replace("{n}", str(i))) for i in range(12)]
+    rows += [(20, "http://one.example/", page.replace("{n}", "x"))]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {i: f"Story {i}\nReport {i}" for i in range(12)} | {20: "Same on all pages\nStory x"}
+    assert {r.page_id: r.text for r in got} == texts
+
+
 def test_winnowing_keeps_window_minima(spark):
     texts = ODD_TEXTS + random_texts(7, 40)
     rows = docs_of(spark, texts).select("text", winnowing.winnow(F.col("text")).alias("kept")).collect()
