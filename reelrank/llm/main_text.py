@@ -35,12 +35,15 @@ LEAST_IMPORTANCE = 0.5
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 #: Elements whose content is never page text.
-SKIPPED = frozenset("script style noscript template iframe svg math object select textarea button title".split())
+SKIPPED = frozenset("script style noscript template iframe svg object select textarea button title".split())
+#: Those whose content is no markup: without an end tag they take up the rest of the page.
+RAW = frozenset("script style iframe textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line of text; all others end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var".split()
+    "span strike strong sub sup time tt u var "
+    "math mi mn mo mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle semantics".split()
 )
 #: An open element of the first kind is closed by a tag of the second.
 CLOSED_BY = {
@@ -103,6 +106,21 @@ def _markup_weight(tag: str, names: frozenset[str], inherited: float) -> float:
     return ARTICLE if names & CONTENT_NAMES else inherited
 
 
+def _end_of(tag: str, html: str, at: int) -> int | None:
+    """Where the skipped element that opened before ``at`` ends; None if it is never closed."""
+    if tag in RAW:
+        end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+        return end.end() if end else None
+    depth = 1
+    for found in re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.I).finditer(html, at):
+        if not found[1] and tag in ("button", "select"):  # never nested, so the first one was left open
+            return None
+        depth += -1 if found[1] else not found[0].endswith("/>")
+        if not depth:
+            return found.end()
+    return None
+
+
 def page_blocks(html: str | None) -> tuple[list[tuple[str, float, str]], dict[str, list[str]]]:
     """Blocks of a page as (branch, markup weight, text), and the child tags of each branch."""
     blocks: list[tuple[str, float, str]] = []
@@ -126,10 +144,12 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, float, str]], dict[st
             continue
         tag = tag.lower()
         if tag in SKIPPED:
-            if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
-            continue
+            if closing or attributes.endswith("/"):
+                continue
+            end = _end_of(tag, html, at)
+            if end is not None or tag in RAW:
+                at = len(html) if end is None else end
+                continue
         if tag == "br":
             pieces.append(" ")
             continue
@@ -154,7 +174,8 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, float, str]], dict[st
         _, branch, weight = stack[-1]
         layout.setdefault(branch, []).append(tag)
         branch = f"{branch}/{tag}" + "".join(f".{n}" for n in sorted(names)) + "~" * hidden
-        stack.append((tag, branch, HIDDEN if hidden else _markup_weight(tag, names, weight)))
+        weight = FURNITURE if tag in SKIPPED and weight > FURNITURE else _markup_weight(tag, names, weight)
+        stack.append((tag, branch, HIDDEN if hidden else weight))
     pieces.append(html[at:])
     close_block()
     return blocks, layout

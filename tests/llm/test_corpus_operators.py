@@ -200,6 +200,16 @@ def test_content_outweighs_names_in_markup(spark):
     assert {r.page_id: r.text for r in got} == texts
 
 
+def test_unclosed_elements_do_not_end_the_page():
+    # Deliberately malformed markup, made up for this test.
+    page = (
+        "<div><button>Menu</div><article><p>One <button>Like</button> two <math><mi>x</mi><mo>=</mo><mn>1</mn></math></p>"
+        "<svg><svg></svg><text>Icon</text></svg><p>Three</p></article><script>'<p>No</p>'"
+    )
+    blocks = main_text.page_blocks(page)[0]
+    assert [(weight, text) for _, weight, text in blocks] == [(0, "Menu"), (1, "One two x=1"), (1, "Three")]
+
+
 def test_winnowing_keeps_window_minima(spark):
     texts = ODD_TEXTS + random_texts(7, 40)
     rows = docs_of(spark, texts).select("text", winnowing.winnow(F.col("text")).alias("kept")).collect()
