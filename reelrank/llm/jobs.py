@@ -82,7 +82,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC records, and what reading the archives back gives."""
     store = Store.for_run(spark, "warc")
     archives = warc.write_archives(_table(spark, data_dir, "pages"), store)
-    records = warc.read_archives(archives, store, with_data=False)
+    records = warc.read_archives(archives, store)
     return records.where("last").select(
         F.col("record_id").alias("page_id"),
         F.col("bytes_so_far").alias("payload_bytes"),

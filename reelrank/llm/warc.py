@@ -135,7 +135,7 @@ def _page_id(field: str | None) -> int | None:
     return int(field.strip("<>").removeprefix(RECORD_ID)) if field else None
 
 
-def _read_archives(folder: str, with_data: bool):
+def _read_archives(folder: str):
     def chunks(stream) -> Iterator[dict]:
         archive = _Member(stream)
         while (head := archive.header()) is not None:
@@ -158,11 +158,10 @@ def _read_archives(folder: str, with_data: bool):
                 for data in archive.take(left) if left else [b""]:
                     digest.update(data)
                     left -= len(data)
-                    if with_data or not left:
-                        yield row | {
-                            "chunk_no": number, "data": data if with_data else None, "bytes_so_far": size - left,
-                            "sha1_so_far": digest.hexdigest(), "last": not left,
-                        }
+                    yield row | {
+                        "chunk_no": number, "data": data, "bytes_so_far": size - left,
+                        "sha1_so_far": digest.hexdigest(), "last": not left,
+                    }
                     number += 1
             for end in archive.take(4):
                 if end.strip():
@@ -220,12 +219,12 @@ def write_archives(
     return store.write(listed, "archive-list")
 
 
-def read_archives(archives: DataFrame, store: Store, with_data: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, store: Store) -> DataFrame:
     """The chunked record table of listed archives.
 
     Rows are (record_id, chunk_no, data) with the running length and SHA-1, the
-    record's type and target, and ``last`` on its final chunk. Without data,
-    only that final chunk is returned. A revisit has one row without data.
+    record's type and target, and ``last`` on its final chunk. A revisit
+    has one row without data.
     """
     each = archives.repartition(max(1, archives.count()), "archive")
-    return each.mapInArrow(_read_archives(store.path("archives"), with_data), CHUNK_ROWS)
+    return each.mapInArrow(_read_archives(store.path("archives")), CHUNK_ROWS)

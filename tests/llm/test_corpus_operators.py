@@ -13,6 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelrank.llm import (
     decontaminate,
+    jobs,
     language,
     main_text,
     packing,
@@ -169,6 +170,18 @@ def test_archives_give_back_every_payload(spark, scratch):
     assert set(rows.record_id) == set(range(len(html))) and (rows.record_id == 7).sum() > 1
 
 
+def test_archived_pages_come_from_whole_chunks(spark, scratch, monkeypatch):
+    html = ["<p>small</p>", "<p>é</p>" * 300_000]
+    pages = spark.createDataFrame([(i, f"http://h/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    tables, read = [], warc.read_archives
+    monkeypatch.setattr(warc, "read_archives", lambda *a, **b: tables.append(read(*a, **b)) or tables[-1])
+    got = {r.page_id: r.payload_digest for r in jobs.archived_pages(spark, scratch).collect()}
+    assert got == {i: hashlib.sha1(h.encode()).hexdigest() for i, h in enumerate(html)}
+    for i, own in tables[0].toPandas().sort_values("chunk_no").groupby("record_id"):
+        assert b"".join(own.data) == html[i].encode()
+
+
 def test_page_text_leaves_out_furniture(spark):
     page = (
         "<html><head><title>T</title><script>'</p>'</script></head><body class='has-sidebar'><header>Site</header>"
