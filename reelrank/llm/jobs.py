@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (
     decontaminate,
     language,
     main_text,
+    merkle,
     packing,
     quality,
     simhash,
@@ -140,3 +141,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "text_score", "page_score", "score",
         F.coalesce(F.col("score") >= quality.LEAST_SCORE, F.lit(True)).alias("kept"),
     )
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a Merkle manifest of all documents, then check a copy in which some lengths were tampered with.
+
+    The tampered rows, a seventh chosen by a checksum of the id, have one more in
+    ``n_chars``. They are the rows whose ``verified`` is false, but for null lengths.
+    """
+    store = Store.for_run(spark, "merkle")
+    docs = _table(spark, data_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    digest = merkle.row_digest(values)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    values[3] = F.col("n_chars") + 1
+    presented = F.when(tampered, merkle.row_digest(values)).otherwise(digest)
+    manifest = merkle.build_manifest(docs, "doc_id", "lang", digest, presented, store)
+    climbs = merkle.climb(manifest, store).join(manifest.group_roots, "tree")
+
+    def text(digest: str) -> Column:
+        return F.lower(F.hex(digest))
+
+    return climbs.select(
+        F.col("id").alias("doc_id"),
+        text("digest").alias("leaf"),
+        text("group_root").alias("subroot"),
+        F.lit(manifest.root).alias("root"),
+        F.sha2(text("siblings"), 256).alias("proof_sha256"),
+        text("folded").alias("folded_root"),
+        (text("folded") == F.lit(manifest.root)).alias("verified"),
+    )
