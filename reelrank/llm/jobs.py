@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import (
     decontaminate,
+    importance,
     language,
     main_text,
     merkle,
@@ -171,3 +172,9 @@ def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         text("folded").alias("folded_root"),
         (text("folded") == F.lit(manifest.root)).alias("verified"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like the benchmark's."""
+    drawn = importance.draw_like_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
