@@ -15,6 +15,7 @@ from reelrank.llm import (
     merkle,
     packing,
     quality,
+    secret_scan,
     simhash,
     token_counts,
     warc,
@@ -178,3 +179,21 @@ def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn so that their words are distributed like the benchmark's."""
     drawn = importance.draw_like_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and all their places."""
+    found = _table(spark, data_dir, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("found", lambda s: s["kind"] != secret_scan.LITERAL)
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(places(by_pattern), 256).alias("base_sha256"),
+        places(F.col("found")).alias("spans"),
+    )
