@@ -1,8 +1,8 @@
 """Packing documents into fixed training windows with lexically similar neighbours.
 
 Documents are tokenized and put in an order in which those that share rare tokens
-are close. The order is cut into shards of bounded size, so a document's likes are
-in its own shard, however many shards there are. Each shard has a BM25 inverted
+are close. Each task gets a stretch of the order and cuts it into shards of bounded
+size, so a document's likes are in its own shard, however many shards there are. Each shard has a BM25 inverted
 index over token ids, weighted by how rare tokens are in all documents. A window
 starts with the longest document left; the index ranks the unused documents by
 their likeness to it, and the best ones that fit fill the window. When none fits,
@@ -17,21 +17,22 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from reelrank.store import Store
 
 WINDOW_TOKENS = 4096
-#: Text bytes in one shard, which bound a task's memory.
-SHARD_BYTES = 4 << 20
-#: Documents looked at per shard to find where to cut the order.
-SAMPLED_PER_SHARD = 64
-#: Words and parts of words whose ids a worker remembers.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 500_000, 600_000
+#: Tokens in one shard, which bound a task's memory.
+SHARD_TOKENS = 1 << 20
+#: Token bytes that one task packs, shard by shard.
+TASK_BYTES = 64 << 20
+#: Words and parts of words whose ids a worker remembers, some 200 bytes each.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 100_000, 400_000
 #: BM25 saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
 
@@ -201,37 +202,21 @@ def grouping_key(ranks: np.ndarray) -> int:
     return key
 
 
-def shard_of(rows: DataFrame, kind: str, statistics: TokenStatistics) -> Column:
-    """The shard of each row of (id, bytes, ids): neighbours in the order of grouping keys share one.
+def grouping_place(rows: DataFrame, kind: str, statistics: TokenStatistics) -> Column:
+    """Where a document stands in the order that brings those with the same rare tokens together.
 
-    Documents with equal keys go in order of a hash of their ids, so that a large
-    group of copies is cut into several shards as well.
+    Documents with equal keys go in order of a hash, so that a large group of copies
+    is spread over several tasks as well.
     """
-    total = rows.agg(F.sum("bytes")).first()[0] or 0
-    shards = total // SHARD_BYTES + 1
-    if shards == 1:
-        return F.lit(0)
     ranks = rows.sparkSession.sparkContext.broadcast(statistics.grouping_ranks())
 
     @F.arrow_udf("long")
     def key(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _tokenizers.clear()
         for documents in batches:
             yield pa.array([grouping_key(ranks.value[np.frombuffer(d.as_py(), kind)]) for d in documents], pa.int64())
 
-    place = F.shiftleft(key("ids"), 15) + F.pmod(F.xxhash64("id"), F.lit(1 << 15))
-    share = min(1.0, SAMPLED_PER_SHARD * shards / statistics.documents)
-    sample = rows.sample(share, 0).select(place.alias("place"), "bytes").toArrow().sort_by("place")
-    places, filled = sample["place"].to_numpy(), np.cumsum(sample["bytes"].to_numpy())
-    if not len(places):
-        return F.lit(0)
-    cuts = np.searchsorted(filled, filled[-1] * np.arange(1, shards) / shards)
-    cuts = rows.sparkSession.sparkContext.broadcast(places[cuts])
-
-    @F.arrow_udf("long")
-    def shard(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts.value, places.to_numpy(zero_copy_only=False), side="right"), pa.int64())
-
-    return shard(place)
+    return F.shiftleft(key("ids"), 15) + F.pmod(F.xxhash64("id", "row"), F.lit(1 << 15))
 
 
 class Bm25Index:
@@ -294,6 +279,21 @@ def fill_windows(
     return pieces
 
 
+def shards(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """The rows (id, ids) in runs of about ``SHARD_TOKENS`` tokens; a longer document ends its run."""
+    ids, documents, size = [], [], 0
+    for batch in batches:
+        for one, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids.append(one)
+            documents.append(np.frombuffer(tokens.as_py(), kind))
+            size += len(documents[-1])
+            if size >= SHARD_TOKENS:
+                yield ids, documents
+                ids, documents, size = [], [], 0
+    if documents:
+        yield ids, documents
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -311,34 +311,36 @@ def pack_documents(
     """
     spark = docs.sparkSession
     tokenize, kind = token_ids(spark, tokenizer_file, end_id)
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    rows = Store.for_run(spark, "packing").write(
-        docs.select(F.col(id_col).alias("id"), size.alias("bytes"), tokenize(F.col(text_col)).alias("ids")), "tokens"
-    )
+    tokens = docs.select(F.col(id_col).alias("id"), tokenize(F.col(text_col)).alias("ids"))
+    store = Store.for_run(spark, "packing")
+    rows = store.write(tokens.withColumn("row", F.monotonically_increasing_id()), "tokens")
     statistics = token_statistics(rows, kind)
     shared = spark.sparkContext.broadcast(statistics)
-    rows = rows.select("id", shard_of(rows, kind, statistics).alias("shard"), "ids")
-
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["id", "ids"], ignore_index=True)
-        documents = [np.frombuffer(ids, kind) for ids in part["ids"]]
-        pieces = fill_windows(documents, window, shared.value)
-        which, start, length, number, offset = np.array(pieces, np.int64).T
-        return pd.DataFrame(
-            {
-                "id": part["id"].to_numpy()[which],
+    total = rows.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    # As many tasks as shuffles have if each then fills a shard, more if they would get too large.
+    full = min(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (SHARD_TOKENS * np.dtype(kind).itemsize))
+    tasks = max(full, total // TASK_BYTES) + 1
+    placed = rows.select("id", grouping_place(rows, kind, statistics).alias("place"), "ids")
+    placed = placed.repartitionByRange(tasks, "place").sortWithinPartitions("place", "id", "ids").select("id", "ids")
+    id_type = to_arrow_type(docs.schema[id_col].dataType)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_window = TaskContext.get().partitionId() << 32
+        for ids, documents in shards(batches, kind):
+            pieces = fill_windows(documents, window, shared.value)
+            which, start, length, number, offset = np.array(pieces, np.int64).T
+            columns = {
+                "id": pa.array(ids, id_type).take(pa.array(which)),
                 "start": start,
                 "length": length,
                 "ids": [documents[k][a : a + n].astype("<u4").tobytes() for k, a, n in zip(which, start, length)],
                 "doc_tokens": np.array([len(d) for d in documents])[which],
-                "sequence_id": (int(part["shard"].iloc[0]) << 32) + number,
+                "sequence_id": first_window + number,
                 "offset": offset,
             }
-        )
+            first_window += int(number.max()) + 1
+            yield pa.RecordBatch.from_pydict(columns)
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    packed = rows.groupBy("shard").applyInPandas(
-        pack,
-        f"id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
-    )
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, start long, length long, ids binary"
+    packed = placed.mapInArrow(pack, f"{schema}, doc_tokens long, sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_col)

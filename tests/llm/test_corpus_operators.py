@@ -143,7 +143,7 @@ def test_packing_brings_likes_together_from_all_documents(spark, monkeypatch):
     rng = random.Random(11)
     topics = [["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(12)] for _ in range(40)]
     texts = [" ".join(rng.choices(WORDS, k=20) + rng.sample(topics[i % 40], 10)) for i in range(800)]
-    monkeypatch.setattr(packing, "SHARD_BYTES", sum(map(len, texts)) // 30)
+    monkeypatch.setattr(packing, "TASK_BYTES", sum(map(len, texts)) // 50)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs_of(spark, texts), path, 2, window=256).toPandas()
     assert (pieces["sequence_id"] // 2**32).nunique() > 20
