@@ -15,9 +15,11 @@ from reelrank.functions.genres import GENRE_SET_SQL, genre_count, genre_set
 from reelrank.functions.time import utc_year
 from reelrank.operators.bias import BiasModel, fit_bias_model, fit_group_effect, fit_mu, movie_stats
 from reelrank.functions.titles import release_year_sql
+from reelrank.operators.joint_effects import fit_joint_effects
 from reelrank.operators.leaderboard import compare_models, leaderboard_sql, with_movie_age
 from reelrank.operators.metrics import rmse
 from reelrank.plans.prepare import PREPARE_CTES, prepared_split
+from reelrank.sources.tables import movie_catalog
 from reelrank.store import Store, VersionedTable, table_home, upsert_rows
 
 RATING_KEY = ["user_id", "movie_id", "rating"]
@@ -112,6 +114,19 @@ def regularized_movie_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bias_job(spark, data_dir, MOVIE_PENALTY_ALT, USER_PENALTY, ["b_i", "b_u"])
 
 
+def joint_effects_model(spark: SparkSession, data_dir: str, penalty: float = SHARED_PENALTY) -> DataFrame:
+    """Holdout predictions of movie, user, age and genre effects that are fitted together; effects kept."""
+    prep = prepared_split(spark, data_dir)
+    holdout = with_movie_age(prep.holdout).select(*RATING_KEY, "movie_age")
+    mu = fit_mu(prep.train)
+    if mu is None:
+        return holdout.select(*RATING_KEY, F.lit(None).cast("double").alias("prediction"))
+    train = with_movie_age(prep.train).select(*RATING_KEY, "movie_age")
+    store = Store.for_run(spark, "joint_effects")
+    effects = fit_joint_effects(train, movie_catalog(spark, data_dir), mu, penalty, store)
+    return effects.transform(holdout).select(*RATING_KEY, "prediction")
+
+
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and rows scored of Model 6's holdout predictions."""
     return rmse(regularized_shared_lambda(spark, data_dir))

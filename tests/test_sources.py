@@ -32,6 +32,8 @@ def test_rating_lines_accept_and_reject(spark):
         ("a", 8, "211::135::5::1052257378::"),
         ("a", 9, "141::103::NA::938146252"),
         ("a", 10, "9::7::3.5::1018236663"),
+        ("a", 11, "1\r::2::3.5::900000000"),
+        ("a", 12, "1::2::3.5\n::900000000"),
     ]
     out = {
         r["line_no"]: r
@@ -51,6 +53,7 @@ def test_rating_lines_accept_and_reject(spark):
     assert out[8]["reject_reason"] == "field_count"
     assert out[9]["reject_reason"] == "bad_number"
     assert out[10]["rating"] == 3.5
+    assert out[11]["reject_reason"] == out[12]["reject_reason"] == "bad_number"
 
 
 def test_movie_lines_keep_titles_verbatim(spark):
