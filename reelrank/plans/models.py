@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import GENRE_SET_SQL, genre_count, genre_set
 from reelrank.functions.time import utc_year
+from reelrank.operators import backtest, leaderboard
 from reelrank.operators.bias import BiasModel, fit_bias_model, fit_group_effect, fit_mu, movie_stats
 from reelrank.functions.titles import release_year_sql
 from reelrank.operators.joint_effects import fit_joint_effects
 from reelrank.operators.leaderboard import compare_models, leaderboard_sql, with_movie_age
 from reelrank.operators.metrics import rmse
 from reelrank.plans.prepare import PREPARE_CTES, prepared_split
-from reelrank.sources.tables import movie_catalog
+from reelrank.sources.tables import movie_catalog, rating_events
 from reelrank.store import Store, VersionedTable, table_home, upsert_rows
 
 RATING_KEY = ["user_id", "movie_id", "rating"]
@@ -155,6 +156,17 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.orderBy("model_no")
 
 
+def model_error_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model's lower holdout error is more than chance, for every two of Models 1 to 8."""
+    prep = prepared_split(spark, data_dir)
+    return leaderboard.model_error_differences(prep.train, prep.holdout)
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str, penalty: float = SHARED_PENALTY) -> DataFrame:
+    """Model 6 as a live service meets it: each year's ratings, predicted from what had arrived before it."""
+    return backtest.yearly_backtest(rating_events(spark, data_dir), penalty)
+
+
 def model_leaderboard_genre_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models 1 to 8 with every training rating weighted by its genre count.
 
@@ -426,3 +438,5 @@ scored AS (SELECT hg.user_id, hg.movie_id, any_value(hg.rating) AS rating,
 SELECT CAST(11 AS INTEGER) AS model_no, '{USER_GENRE_METHOD}' AS method,
   sqrt(avg((rating - prediction) ^ 2)) AS rmse, count(prediction) AS n_scored
 FROM scored WHERE prediction IS NOT NULL"""
+MODEL_ERROR_DIFFERENCES_SQL = leaderboard.model_error_differences_sql(PREPARE_CTES)
+YEARLY_BACKTEST_SQL = backtest.yearly_backtest_sql(PREPARE_CTES, SHARED_PENALTY)

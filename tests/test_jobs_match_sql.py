@@ -12,7 +12,7 @@ import os
 import pytest
 
 from conftest import assert_matches_sql, data_root
-from reelrank.plans import features, ingest, models, prepare, profiles, tuning
+from reelrank.plans import features, ingest, insights, models, prepare, profiles, tuning
 
 CASES = {
     "validate_rating_events": (prepare.validate_rating_events_job, prepare.VALIDATE_RATING_EVENTS_SQL),
@@ -71,6 +71,9 @@ CASES = {
     "cv_error_curve": (tuning.cv_error_curve, tuning.CV_ERROR_CURVE_SQL),
     "rating_year_effect": (models.rating_year_effect, models.RATING_YEAR_EFFECT_SQL),
     "genre_user_effect": (models.genre_user_effect, models.GENRE_USER_EFFECT_SQL),
+    "model_error_differences": (models.model_error_differences, models.MODEL_ERROR_DIFFERENCES_SQL),
+    "yearly_backtest": (models.yearly_backtest, models.YEARLY_BACKTEST_SQL),
+    "similar_movies": (insights.similar_movies, insights.SIMILAR_MOVIES_SQL),
     "scan_ratings": (ingest.scan_ratings, ingest.SCAN_RATINGS_SQL),
     "scan_movies": (ingest.scan_movies, ingest.SCAN_MOVIES_SQL),
     "triplet_export_round_trip": (ingest.triplet_export_round_trip, ingest.TRIPLET_EXPORT_ROUND_TRIP_SQL),
@@ -85,6 +88,15 @@ def test_job_matches_sql(spark, sf0001, name):
     assert_matches_sql(job(spark, sf0001), sql, sf0001)
 
 
+@pytest.mark.parametrize("name", ["model_error_differences", "yearly_backtest", "similar_movies"])
+def test_job_on_odd_tables(spark, name):
+    odd = f"{data_root()}/odd"
+    if not os.path.exists(f"{odd}/rating_events.parquet"):
+        pytest.skip("no odd tables next to the test tables")
+    job, sql = CASES[name]
+    assert_matches_sql(job(spark, odd), sql, odd)
+
+
 def test_headline_on_odd_tables(spark):
     """Nulls, repeated rows and repeated keys in the small odd tables."""
     odd = f"{data_root()}/odd"
