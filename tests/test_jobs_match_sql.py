@@ -74,6 +74,8 @@ CASES = {
     "model_error_differences": (models.model_error_differences, models.MODEL_ERROR_DIFFERENCES_SQL),
     "yearly_backtest": (models.yearly_backtest, models.YEARLY_BACKTEST_SQL),
     "similar_movies": (insights.similar_movies, insights.SIMILAR_MOVIES_SQL),
+    "rating_sessions": (insights.rating_sessions, insights.RATING_SESSIONS_SQL),
+    "prediction_intervals": (insights.prediction_intervals, insights.PREDICTION_INTERVALS_SQL),
     "scan_ratings": (ingest.scan_ratings, ingest.SCAN_RATINGS_SQL),
     "scan_movies": (ingest.scan_movies, ingest.SCAN_MOVIES_SQL),
     "triplet_export_round_trip": (ingest.triplet_export_round_trip, ingest.TRIPLET_EXPORT_ROUND_TRIP_SQL),
@@ -88,7 +90,10 @@ def test_job_matches_sql(spark, sf0001, name):
     assert_matches_sql(job(spark, sf0001), sql, sf0001)
 
 
-@pytest.mark.parametrize("name", ["model_error_differences", "yearly_backtest", "similar_movies"])
+@pytest.mark.parametrize(
+    "name",
+    ["model_error_differences", "prediction_intervals", "rating_sessions", "similar_movies", "yearly_backtest"],
+)
 def test_job_on_odd_tables(spark, name):
     odd = f"{data_root()}/odd"
     if not os.path.exists(f"{odd}/rating_events.parquet"):
