@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.functions.genres import genre_count
 from reelrank.operators import profiles as PR
 from reelrank.operators.bias import fit_bias_model, fit_group_effect, fit_mu
 from reelrank.operators.leaderboard import with_movie_age
@@ -37,6 +41,19 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.histogram(_train(spark, data_dir), "rating", 30)
 
 
+def rating_profiles_genre_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four distributions in 30 bins each, with every training rating counted once per listed genre."""
+    train = _train(spark, data_dir).withColumn("w", genre_count(F.col("genres")))
+    profiles = {
+        "rating": PR.histogram(train, "rating", 30, "w"),
+        "movie_mean": PR.histogram(PR.movie_mean_rating(train, "w"), "mean_rating", 30),
+        "user_activity": PR.histogram(PR.user_rating_count(train, "w"), "n_u", 30),
+        "user_mean": PR.histogram(PR.user_mean_rating(train, "w"), "mean_rating", 30),
+    }
+    named = [rows.select(F.lit(name).alias("profile"), "*") for name, rows in profiles.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def movie_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie mean ratings in 30 bins."""
     return PR.histogram(PR.movie_mean_rating(_train(spark, data_dir)), "mean_rating", 30)
@@ -129,6 +146,19 @@ USER_MEAN_HISTOGRAM_SQL = _W + histogram_sql(
 MOVIE_EFFECT_HISTOGRAM_SQL = _W + histogram_sql(
     "SELECT avg(rating - mu) AS m FROM train, mu GROUP BY movie_id", "m", 10
 )
+# Rows repeated once per listed genre, then profiled like any others.
+RATING_PROFILES_GENRE_WEIGHTED_SQL = _W + """repeated AS (
+  SELECT t.* FROM (SELECT *, CASE WHEN genres IS NULL OR genres = '' THEN 1 ELSE len(string_split(genres, '|')) END AS w
+                   FROM train) t, range(1, 100) copy(k) WHERE k <= w)
+""" + " UNION ALL ".join(
+    f"SELECT '{profile}' AS profile, * FROM (WITH {histogram_sql(values, 'x', 30)})"
+    for profile, values in {
+        "rating": "SELECT rating AS x FROM repeated",
+        "movie_mean": "SELECT avg(rating) AS x FROM repeated GROUP BY movie_id",
+        "user_activity": "SELECT count(*) AS x FROM repeated GROUP BY user_id",
+        "user_mean": "SELECT avg(rating) AS x FROM repeated GROUP BY user_id",
+    }.items()
+)
 AGE_EFFECT_HISTOGRAM_SQL = (
     AGE_EFFECT_SQL.split("\nSELECT h.user_id")[0]
     + ", "

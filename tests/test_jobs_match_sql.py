@@ -74,6 +74,10 @@ CASES = {
     "model_error_differences": (models.model_error_differences, models.MODEL_ERROR_DIFFERENCES_SQL),
     "yearly_backtest": (models.yearly_backtest, models.YEARLY_BACKTEST_SQL),
     "similar_movies": (insights.similar_movies, insights.SIMILAR_MOVIES_SQL),
+    "rating_profiles_genre_weighted": (
+        profiles.rating_profiles_genre_weighted,
+        profiles.RATING_PROFILES_GENRE_WEIGHTED_SQL,
+    ),
     "rating_sessions": (insights.rating_sessions, insights.RATING_SESSIONS_SQL),
     "prediction_intervals": (insights.prediction_intervals, insights.PREDICTION_INTERVALS_SQL),
     "scan_ratings": (ingest.scan_ratings, ingest.SCAN_RATINGS_SQL),

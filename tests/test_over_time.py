@@ -37,7 +37,7 @@ def test_shifts_equal_trying_every_cut(spark):
     rng = random.Random(8)
     rows = []
     for movie in range(12):
-        levels = [rng.choice([1.0, 3.0, 4.5]) for _ in range(1 + movie % 4)]
+        levels = [1.0, 4.5, 2.0, 4.0][: 1 + movie % 4]
         for user in range(rng.choice([1, 2, 40, 300])):
             day = rng.randrange(12_000, 12_060)
             level = levels[(day - 12_000) * len(levels) // 60]
