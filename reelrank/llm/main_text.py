@@ -4,9 +4,11 @@ The pages of a host share a template. Their element trees are merged into one
 style tree, whose branches are paths of tags and classes. Each branch gets an
 importance: from how its content differs between pages (the text of a menu
 repeats, an article's doesn't), how its layout differs, and what its markup
-says it is. Markup weighs most on hosts with few pages, content on all others.
-Branches of low importance are removed from each page, and the blocks that stay
-are its text.
+says it is. Branches that markup says nothing of stand or fall by their content.
+Forms, sidebars and the like never come back, and what repeats inside an article
+loses importance little by little, the more pages there are to tell; headings and
+labels don't. Branches of low importance are removed from each page, and the blocks
+that stay are its text.
 
 Only hashes of blocks are aggregated. Pages with equal markup count once, so a
 page that was copied a thousand times doesn't look like a template.
@@ -26,9 +28,10 @@ from pyspark.sql import types as T
 
 from reelrank.store import Store
 
-#: Shares of markup, content and layout in a branch's importance, on hosts with few and with enough different pages.
-FEW_PAGES_SHARES, ENOUGH_PAGES_SHARES = (0.6, 0.3, 0.1), (0.3, 0.6, 0.1)
-ENOUGH_PAGES = 10
+#: Shares of markup, content and layout in a branch's importance.
+MARKUP_SHARE, CONTENT_SHARE, LAYOUT_SHARE = 0.6, 0.3, 0.1
+#: What a branch that repeats on all of very many pages loses, and the number of pages at which it loses half of that.
+REPEATED_LOSS, HALF_LOSS_PAGES = 0.25, 8
 #: Branches of less importance are removed.
 LEAST_IMPORTANCE = 0.5
 
@@ -73,7 +76,11 @@ APART_NAMES = frozenset(
     "replies reply sponsor sponsored".split()
 )
 #: Weights of branches by their markup. Hidden ones are never text.
-HIDDEN, APART, FURNITURE, UNKNOWN, ARTICLE = -2.0, -1.0, 0.0, 0.5, 1.0
+HIDDEN, APART, FURNITURE, UNKNOWN, ARTICLE, ARTICLE_LABEL = -2.0, -1.0, 0.0, 0.5, 1.0, 1.25
+#: Elements that name what follows, so that they repeat from article to article.
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption".split())
+#: Of elements around a whole page, names tell which parts it has, not what it is.
+WRAPPER_NAMES = frozenset("wrap wrapper container layout".split())
 COMMENT_NAMES = frozenset("comment comments reply replies".split())
 
 
@@ -99,10 +106,14 @@ def _markup_weight(tag: str, names: frozenset[str], inherited: float) -> float:
         return inherited
     if tag in CONTENT_TAGS and not names & COMMENT_NAMES and (tag == "main" or inherited != APART):
         return ARTICLE
+    if names & WRAPPER_NAMES and names & CONTENT_NAMES:
+        return inherited
     if inherited == APART or tag in APART_TAGS or names & APART_NAMES:
         return APART
     if inherited == FURNITURE or tag == "form" or names & FURNITURE_NAMES or tag == "header" and inherited < ARTICLE:
         return FURNITURE
+    if tag in LABELS and inherited == ARTICLE:
+        return ARTICLE_LABEL
     return ARTICLE if names & CONTENT_NAMES else inherited
 
 
@@ -225,7 +236,6 @@ def style_tree(pages: DataFrame) -> DataFrame:
     ``pages`` has columns host and html. A feature (a block's text, or the order
     of a branch's children) that is on one page only has entropy 0 and counts
     fully; one that is on all pages of the host has entropy 1 and counts nothing.
-    With enough different pages, this outweighs what names in the markup say.
     """
     seen = (
         pages.select("host", F.xxhash64("html").alias("page"), F.explode(_features("html")).alias("f"))
@@ -241,9 +251,10 @@ def style_tree(pages: DataFrame) -> DataFrame:
     )
     # A feature spread evenly over n of m pages has entropy log n / log m.
     unlike = 1 - F.log("pages") / F.log(F.greatest("host_pages", F.lit(2)))
-    markup, content, layout = (
-        F.when(F.col("host_pages") >= ENOUGH_PAGES, enough).otherwise(few)
-        for few, enough in zip(FEW_PAGES_SHARES, ENOUGH_PAGES_SHARES)
+    sure = F.col("host_pages") / (F.col("host_pages") + HALF_LOSS_PAGES)
+    importance = (
+        MARKUP_SHARE * F.col("weight") + CONTENT_SHARE * F.col("content") + LAYOUT_SHARE * F.col("shape")
+        - REPEATED_LOSS * sure * (1 - F.col("content"))
     )
     return (
         per_feature.join(sizes, "host")
@@ -252,10 +263,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
             F.avg(F.when(~F.col("layout"), unlike)).alias("content"),
             F.coalesce(F.avg(F.when(F.col("layout"), unlike)), F.lit(1.0)).alias("shape"),
         )
-        .select(
-            "host", "branch",
-            (markup * F.col("weight") + content * F.col("content") + layout * F.col("shape")).alias("importance"),
-        )
+        .select("host", "branch", importance.alias("importance"))
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 
@@ -200,17 +201,36 @@ def test_style_tree_finds_unmarked_menus(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(8)}
 
 
-def test_content_outweighs_names_in_markup(spark):
+def test_hosts_of_all_sizes_give_the_same_text(spark):
     page = (
-        "<div class='content-sidebar-wrap'><main><div class=box>Same on all pages</div><p>Story {n}</p></main></div>"
-        "<div class=widget><p>Report {n}</p></div><div class=search>Find</div><div class=comments><p>Reply {n}</p></div>"
-        "<div hidden>Secret {n}</div>"
+        "<div class='content-sidebar-wrap'><article><h2>Ingredients</h2><p>Story {n}</p></article><p>Open end {n}</p></div>"
+        "<div class=sidebar><p>Latest: item {n}</p></div><form><p>Ask about item {n}</p></form>"
+        "<div class=newsletter><p>Get news on {n}</p></div><div class=comments><p>Reply {n}</p></div><div hidden>Secret {n}</div>"
     )
-    rows = [(i, "http://h.example/", page.replace("{n}", str(i))) for i in range(12)]
-    rows += [(20, "http://one.example/", page.replace("{n}", "x"))]
+    sizes = {"one": 1, "nine": 9, "ten": 10, "hundred": 100}
+    rows = [(k, f"http://{h}.example/{i}", page.replace("{n}", str(i))) for k, (h, m) in enumerate(sizes.items()) for i in range(m)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    texts = {i: f"Story {i}\nReport {i}" for i in range(12)} | {20: "Same on all pages\nStory x"}
-    assert {r.page_id: r.text for r in got} == texts
+    assert len(got) == len(rows)
+    for r in got:
+        number = r.url.rsplit("/", 1)[1]
+        assert r.text == f"Ingredients\nStory {number}\nOpen end {number}"
+
+
+def test_importance_follows_its_definition(spark):
+    page = "<main><div class=box>{a}</div><p>Story {n}</p></main><div><p>{b}</p></div>"
+    for m in (1, 12, 60):
+        rows = [("h", page.format(n=i, a="Same", b=i % 3)) for i in range(m)]
+        got = {r.branch: r.importance for r in main_text.style_tree(spark.createDataFrame(rows, "host string, html string")).collect()}
+
+        def importance(weight, counts):
+            content = sum(1 - math.log(n) / math.log(max(m, 2)) for n in counts) / len(counts)
+            return 0.6 * weight + 0.3 * content + 0.1 - 0.25 * m / (m + 8) * (1 - content)
+
+        assert got["/main/div.box"] == pytest.approx(importance(1.0, [m]))
+        assert got["/main/p"] == pytest.approx(importance(1.0, [1] * m))
+        assert got["/div/p"] == pytest.approx(importance(0.5, [len(range(k, m, 3)) for k in range(min(m, 3))]))
+        # What all of many articles share is no part of them.
+        assert (got["/main/div.box"] < main_text.LEAST_IMPORTANCE) == (m == 60)
 
 
 def test_unclosed_elements_do_not_end_the_page():
