@@ -71,19 +71,26 @@ class BenchmarkSlice:
             width = min(window_words, len(words))
             windows += [(len(text) + i, width, k) for i in range(len(words) - width + 1) if width]
             text += [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words] + [0]
-        self.text = np.array(text, np.int64)
-        self.start, self.width, self.item = np.array(windows, np.int64).reshape(-1, 3).T
+        numbered = np.array(text, np.int64)
+        start, widths, item = np.array(windows, np.int64).reshape(-1, 3).T
+        #: For each width: the different windows, and the items that have them, window by window.
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for width in np.unique(widths).tolist():
+            of = np.flatnonzero(widths == width)
+            different, which = np.unique(numbered[start[of][:, None] + np.arange(width)], axis=0, return_inverse=True)
+            owners = np.unique(np.stack([which.ravel(), item[of]]), axis=1)
+            self.windows[width] = different, np.bincount(owners[0], minlength=len(different)), owners[1]
 
     def search(self, documents: list[np.ndarray]) -> list[list[dict]]:
         """Longest verbatim matches of each document, given as word numbers."""
         found: list[list[dict]] = [[] for _ in documents]
-        if not len(self.start) or not documents:
+        if not self.windows or not documents:
             return found
         joined = np.concatenate([x for words in documents for x in (words, [0])])
         offsets = np.cumsum([0] + [len(words) + 1 for words in documents])
         gaps = np.concatenate([[-1], np.flatnonzero(joined == 0)])
         lengths = np.diff(gaps) - 1
-        runs = np.flatnonzero(lengths >= self.width.min())
+        runs = np.flatnonzero(lengths >= min(self.windows))
         if not len(runs):
             return found
         # The shard's text: each stretch of known words, closed by a number of its own.
@@ -93,23 +100,21 @@ class BenchmarkSlice:
         shard = joined[place]
         shard[ends - 1] = -1 - np.arange(len(runs))
         order = suffix_array(shard)
-        padded = np.concatenate([shard, np.full(self.width.max(), np.iinfo(np.int64).min)])
+        padded = np.concatenate([shard, np.full(max(self.windows), np.iinfo(np.int64).min)])
 
         hits = []
-        for width in np.unique(self.width):
-            of = np.flatnonzero(self.width == width)
-            wanted = self.text[self.start[of][:, None] + np.arange(width)]
+        for width, (wanted, owners, items) in self.windows.items():
             first, last = (_bound(padded, order, wanted, after) for after in (False, True))
-            count = last - first
-            which = np.repeat(of, count)
-            rank = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-            hits.append(np.stack([place[order[rank]], self.start[which], self.width[which], self.item[which]]))
-        at, start, width, item = np.concatenate(hits, axis=1)
-        # Windows that follow each other in both texts are one longer match.
-        by = np.lexsort((at, at - start))
-        at, start, width, item = at[by], start[by], width[by], item[by]
+            which, rank = _spread(first, last - first)
+            own, owner = _spread(np.cumsum(owners)[which] - owners[which], owners[which])
+            at = place[order[rank]][own]
+            hits.append(np.stack([at, np.full(len(at), width), items[owner]]))
+        at, width, item = np.concatenate(hits, axis=1)
+        # Windows of an item that follow each other are one longer match.
+        by = np.lexsort((at, item))
+        at, width, item = at[by], width[by], item[by]
         new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) != 1) | (np.diff(start) != 1)
+        new[1:] = (np.diff(at) != 1) | (np.diff(item) != 0)
         heads = np.flatnonzero(new)
         tails = np.append(heads[1:], len(at))[: len(heads)] - 1
         document = np.searchsorted(offsets, at[heads], "right") - 1
@@ -119,6 +124,12 @@ class BenchmarkSlice:
         return found
 
 
+def _spread(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each k, the numbers from ``start[k]`` on, ``count[k]`` of them, and k beside each."""
+    which = np.repeat(np.arange(len(count)), count)
+    return which, np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
+
+
 def _bound(text: np.ndarray, order: np.ndarray, wanted: np.ndarray, after: bool) -> np.ndarray:
     """Rank of the first suffix not before (or, with ``after``, beyond) each wanted row."""
     low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(order))

@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents to learn from, about this many for each language, and words of each.
-SAMPLE_DOCUMENTS = 400
-SAMPLE_WORDS = 160
+#: Labelled documents to learn from, about this many for each language.
+SAMPLE_DOCUMENTS = 120
 #: Words in a chain; a longer text is labelled in several.
 CHAIN_WORDS = 64
 #: A whole word counts as evidence if the sample has it this often.
@@ -37,7 +36,9 @@ REMEMBERED_WORDS = 400_000
 BLOCK_WORDS = 200_000
 UNDETERMINED = "und"
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Fractions, superscripts and the like, which are word characters but no letters.
+NUMERALS = "".join(c for c in map(chr, range(0x80, 0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -196,11 +197,7 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str)
     scale = 1 << 20
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, SAMPLE_DOCUMENTS * scale // n + 1)])
     chosen = rows.where(F.pmod("draw", F.lit(scale)) < share[F.col("lang")])
-    # A run of words from a place that depends on the draw, so that no part of texts is left out.
-    spaced = F.split("text", r"\s+")
-    start = F.pmod("draw", F.greatest(F.size(spaced) - SAMPLE_WORDS, F.lit(1))) + 1
-    runs = chosen.select("draw", "lang", F.array_join(F.slice(spaced, start.cast("int"), SAMPLE_WORDS), " ").alias("run"))
-    return [(r.lang, words_of(r.run)) for r in sorted(runs.collect())]
+    return [(r.lang, words_of(r.text)) for r in sorted(chosen.collect())]
 
 
 def text_language(model: LanguageModel | None, text: Column) -> Column:

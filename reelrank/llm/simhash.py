@@ -286,6 +286,21 @@ def near_duplicate_groups(
     return rows.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that are the first of their group of near copies, with all their columns.
+
+    First is the smallest id, null ids last, then the smallest hash of the text, so
+    different texts that share an id or have none are told apart. Of rows that
+    repeat both, one stays.
+    """
+    name = F.coalesce(F.lpad(F.col(id_col).cast("string"), 20, "0"), F.lit("~"))
+    key = F.concat(name, F.lit(":"), F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicate_groups(keyed, "_key", text_col, **options)
+    first = groups.where("_key = component_id").select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
 def fingerprint_hex(fingerprint: Column) -> Column:
     """A 64-bit fingerprint as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))

@@ -33,6 +33,8 @@ LEAST_REVISIT_BYTES = 1000
 GZIP = 31
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
+#: What stands for the number of a page without one.
+NO_ID = "None"
 
 ARCHIVE_ROWS = "archive string, records long"
 CHUNK_ROWS = (
@@ -132,7 +134,8 @@ class _Member:
 
 
 def _page_id(field: str | None) -> int | None:
-    return int(field.strip("<>").removeprefix(RECORD_ID)) if field else None
+    number = field.strip("<>").removeprefix(RECORD_ID) if field else NO_ID
+    return None if number == NO_ID else int(number)
 
 
 def _read_archives(folder: str):
@@ -199,7 +202,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES``, the one
     with the largest id holds the payload and the others revisit it; rows that
-    repeat that id all hold it. Null payloads are empty.
+    repeat that id all hold it. Null payloads are empty. Pages without an id always
+    hold their payload.
     """
     body = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), body.alias("payload"))

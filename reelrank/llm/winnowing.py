@@ -103,11 +103,12 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(id, text, next_text) of every row; null texts are empty.
 
     The next document is that of the next smaller id, and the first one's after
-    the last. Where rows repeat an id, the smallest of their texts counts as next.
+    the last. Rows without an id have an empty next text. Where rows repeat an id, the smallest of their texts counts as next.
     """
     store = Store.for_run(docs.sparkSession, "winnowing")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    follows = following_ids(rows.select("id").distinct(), store)
+    follows = following_ids(rows.select("id").where("id IS NOT NULL").distinct(), store)
     rows = rows.repartition("id")  # both sides of the last join read this one exchange
     texts = rows.groupBy(F.col("id").alias("next_id")).agg(F.min("text").alias("next_text"))
-    return rows.join(follows, "id").join(texts, "next_id").select("id", "text", "next_text")
+    both = rows.join(follows, "id", "left").join(texts, "next_id", "left")
+    return both.select("id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))

@@ -310,3 +310,32 @@ def test_empty_tables(spark):
     assert language.labelled_sample(none.withColumn("lang", F.lit("a")), "doc_id", "text", "lang") == []
     assert winnowing.with_next_text(none).count() == 0
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2).count() == 0
+
+
+def test_repeated_words_on_both_sides_stay_small():
+    """A text and an item that both repeat one word: every pair of places would be millions of rows."""
+    item = b"la " * 20_000
+    known = decontaminate.BenchmarkSlice([("a", item), ("b", b"la la")], 10)
+    numbers = np.array([known.numbers[w] for w in decontaminate.words_of(item)])
+    matches = known.search([numbers, numbers[:1], numbers[:3]])
+    assert [{(m["item_id"], m["start"], m["length"]) for m in of} for of in matches] == [
+        {("a", 0, 20_000), ("b", 0, 20_000)}, set(), {("b", 0, 3)},
+    ]
+
+
+def test_numerals_are_no_letters():
+    assert language.words_of("12 \u00bd \u00b2 x\u00b2 \u4e00_\u00e9") == ["x", "\u4e00", "\u00e9"]
+
+
+def test_rows_without_an_id_are_kept(spark, scratch):
+    rows = [(None, "a b c d e f"), (None, "g h i j k l"), (3, "m n o p q r"), (3, "s t u v w x"), (4, "m n o p q r"), (4, "m n o p q r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted(kept, key=lambda r: r.text) == rows[:4]
+    pairs = winnowing.with_next_text(docs.dropDuplicates()).collect()
+    assert sorted((r.text, r.next_text) for r in pairs if r.id is None) == [("a b c d e f", ""), ("g h i j k l", "")]
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://h/").alias("url"), F.repeat("text", 200).alias("html"))
+    store = Store(spark, scratch)
+    records = warc.read_archives(warc.write_archives(pages, store), store).where("last").collect()
+    assert sorted((r.record_id is None, r.record_type) for r in records)[-2:] == [(True, "response")] * 2
+    assert len(records) == len(rows)
