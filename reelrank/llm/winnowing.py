@@ -108,7 +108,8 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     store = Store.for_run(docs.sparkSession, "winnowing")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     follows = following_ids(rows.select("id").where("id IS NOT NULL").distinct(), store)
+    unnamed = rows.where("id IS NULL")
     rows = rows.repartition("id")  # both sides of the last join read this one exchange
     texts = rows.groupBy(F.col("id").alias("next_id")).agg(F.min("text").alias("next_text"))
-    both = rows.join(follows, "id", "left").join(texts, "next_id", "left")
-    return both.select("id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
+    pairs = rows.join(follows, "id").join(texts, "next_id").select("id", "text", "next_text")
+    return pairs.union(unnamed.select("id", "text", F.lit("").alias("next_text")))
