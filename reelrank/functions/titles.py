@@ -71,3 +71,9 @@ def clean_title_sql(title: str) -> str:
         f"CASE WHEN regexp_matches({t}, '{TITLE_YEAR_PATTERN}') "
         f"THEN regexp_extract({t}, '{TITLE_YEAR_PATTERN}', 1) ELSE {t} END"
     )
+
+
+def comparable_title(name: Column) -> Column:
+    """A name for comparison: lower case, single spaces, and a final ``, the`` moved to the front."""
+    plain = F.lower(F.regexp_replace(strip_unicode_space(name), f"{UNICODE_SPACE_CLASS}+", " "))
+    return F.regexp_replace(plain, "^(.*), the$", "the $1")

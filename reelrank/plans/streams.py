@@ -15,9 +15,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, "rating_events*"))
 
 
-def _current(spark: SparkSession, data_dir: str, refit_lambda: float | None = None) -> CurrentRatingsStream:
-    home = Store.for_run(spark, "stream-current").root
-    job = CurrentRatingsStream(spark, home, refit_lambda)
+def _current(spark: SparkSession, data_dir: str, **options) -> CurrentRatingsStream:
+    job = CurrentRatingsStream(spark, Store.for_run(spark, "stream-current").root, **options)
     job.run(_feed(spark, data_dir))
     return job
 
@@ -29,12 +28,12 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's current number of ratings and their mean."""
-    return _current(spark, data_dir).movie_stats()
+    return _current(spark, data_dir, keep_stats=True).movie_stats()
 
 
 def stream_bias_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie and user effects, refitted as ratings arrive."""
-    return _current(spark, data_dir, SHARED_PENALTY).latest_effects()
+    return _current(spark, data_dir, refit_lambda=SHARED_PENALTY).latest_effects()
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

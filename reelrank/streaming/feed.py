@@ -65,7 +65,8 @@ class CurrentRatingsStream:
 
     With ``refit_lambda`` the effects are refitted from the whole current table
     every ``refit_every`` batches, and after the last batch of a run that drains
-    the feed.
+    the feed. With ``keep_stats`` each batch also updates the stored table of
+    movie statistics.
     """
 
     def __init__(
@@ -75,12 +76,15 @@ class CurrentRatingsStream:
         refit_lambda: float | None = None,
         refit_every: int = 1,
         snapshot_every: int = SNAPSHOT_EVERY,
+        keep_stats: bool = False,
     ):
         self.spark = spark
         self.home = home.rstrip("/")
         self.refit_lambda = refit_lambda
         self.refit_every = refit_every
         self.snapshot_every = snapshot_every
+        self.keep_stats = keep_stats
+        self.stats = VersionedTable(spark, f"{self.home}/movie_stats")
         self.snapshots = VersionedTable(spark, f"{self.home}/snapshots")
         self.effects = VersionedTable(spark, f"{self.home}/effects")
 
@@ -101,33 +105,63 @@ class CurrentRatingsStream:
             f"{self.home}/ratings/batch={batch}"
         )
         if (batch + 1) % self.snapshot_every == 0:
-            self.snapshots.write(self._newest(batch), batch)
+            self.snapshots.write(newest_per_pair(self._rows(batch), NEWEST_FIRST), batch)
+        if self.keep_stats:
+            self._upsert_stats(batch)
         if self.refit_lambda is not None and (batch + 1) % self.refit_every == 0:
             self.publish_effects(batch)
 
     def _batches(self) -> DataFrame:
         return self.spark.read.schema(BATCH_ROWS).parquet(f"{self.home}/ratings")
 
-    def _newest(self, before: int | None = None) -> DataFrame:
-        """The newest snapshot (older than ``before``) and all batches after it, one row per pair."""
+    def _rows(self, until: int | None = None) -> DataFrame:
+        """Rows with the newest rating of every pair, up to the batch ``until``.
+
+        These are the newest snapshot older than that batch and all batches after it.
+        """
         rows = self._batches()
-        version = self.snapshots.latest_version(before)
+        version = self.snapshots.latest_version(until)
         if version is not None:
             rows = rows.where(F.col("batch") > version)
+        if until is not None:
+            rows = rows.where(F.col("batch") <= until)
         rows = rows.drop("batch")
-        if version is not None:
-            rows = rows.unionByName(self.snapshots.read(version))
-        return newest_per_pair(rows, NEWEST_FIRST)
+        return rows if version is None else rows.unionByName(self.snapshots.read(version))
+
+    def _upsert_stats(self, batch: int) -> None:
+        """Write the movie statistics of the last version with the changes since it.
+
+        A new pair adds a rating; a newer rating of a known pair replaces its value.
+        Only pairs that arrived since are looked up in the older rows.
+        """
+        pair = ["user_id", "movie_id"]
+        last = self.stats.latest_version(batch)
+        arrived = self._batches().where((F.col("batch") > (-1 if last is None else last)) & (F.col("batch") <= batch))
+        arrived = arrived.drop("batch")
+        rows = arrived.withColumn("known", F.lit(False))
+        if last is not None:
+            known = self._rows(last).join(arrived.select(*pair), pair, "left_semi")
+            rows = rows.unionByName(known.withColumn("known", F.lit(True)))
+        newest = F.struct(*NEWEST_FIRST)
+        changes = rows.groupBy(*pair).agg(
+            F.max(newest)["rating"].alias("now"), F.max(F.when(F.col("known"), newest))["rating"].alias("before")
+        )
+        stats = changes.select(
+            "movie_id",
+            F.col("before").isNull().cast("long").alias("n"),
+            (F.col("now") - F.coalesce("before", F.lit(0.0))).alias("stars"),
+        )
+        if last is not None:
+            stats = stats.unionByName(self.stats.read(last))
+        self.stats.write(stats.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars")), batch)
 
     def current_ratings(self) -> DataFrame:
         """One row per user and movie: the newest valid rating so far."""
-        return self._newest().select("user_id", "movie_id", "rating", "ts")
+        return newest_per_pair(self._rows(), NEWEST_FIRST).select("user_id", "movie_id", "rating", "ts")
 
     def movie_stats(self) -> DataFrame:
-        """Per movie: how many users rate it now, and their mean rating."""
-        return self._newest().groupBy("movie_id").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")
-        )
+        """Per movie: how many users rate it now, and their mean rating; needs ``keep_stats``."""
+        return self.stats.read().select("movie_id", "n", (F.col("stars") / F.col("n")).alias("mean_rating"))
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.home}/quarantine").drop("batch")

@@ -80,6 +80,8 @@ CASES = {
     ),
     "rating_sessions": (insights.rating_sessions, insights.RATING_SESSIONS_SQL),
     "prediction_intervals": (insights.prediction_intervals, insights.PREDICTION_INTERVALS_SQL),
+    "point_in_time_features": (insights.point_in_time_features, insights.POINT_IN_TIME_FEATURES_SQL),
+    "user_genre_penalty_sweep": (tuning.user_genre_penalty_sweep, tuning.USER_GENRE_PENALTY_SWEEP_SQL),
     "scan_ratings": (ingest.scan_ratings, ingest.SCAN_RATINGS_SQL),
     "scan_movies": (ingest.scan_movies, ingest.SCAN_MOVIES_SQL),
     "triplet_export_round_trip": (ingest.triplet_export_round_trip, ingest.TRIPLET_EXPORT_ROUND_TRIP_SQL),
@@ -96,7 +98,15 @@ def test_job_matches_sql(spark, sf0001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["model_error_differences", "prediction_intervals", "rating_sessions", "similar_movies", "yearly_backtest"],
+    [
+        "model_error_differences",
+        "point_in_time_features",
+        "prediction_intervals",
+        "rating_sessions",
+        "similar_movies",
+        "user_genre_penalty_sweep",
+        "yearly_backtest",
+    ],
 )
 def test_job_on_odd_tables(spark, name):
     odd = f"{data_root()}/odd"

@@ -33,7 +33,7 @@ def test_current_ratings_after_a_restart_and_a_failed_batch(spark, sf0001, scrat
             super().publish_effects(version)
 
     def job():
-        return FailsOnce(spark, f"{scratch}/home", refit_lambda=4.9, snapshot_every=2)
+        return FailsOnce(spark, f"{scratch}/home", refit_lambda=4.9, snapshot_every=2, keep_stats=True)
 
     def feed():
         return read_feed(spark, f"{scratch}/landing", files_per_batch=1)
