@@ -7,20 +7,25 @@ occur, and neighbouring places join into the longest verbatim matches.
 
 Two things keep this cheap. A word that no benchmark item has can't be part of
 a match, so a shard's array only holds stretches of benchmark words long enough
-for one. And documents are never shuffled: the benchmark goes to the executors
-in slices of bounded size, and each slice searches every document.
+for one. And documents are never shuffled to find matches: the benchmark goes to the
+executors in slices of bounded size, and each slice searches every document. Only
+one slice is out at a time. Its matches are stored before the next one follows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.store import Store
+
 WINDOW_WORDS = 10
 #: Benchmark text sent to the executors at once; a larger benchmark takes several slices.
 SLICE_BYTES = 16 << 20
@@ -146,7 +151,8 @@ def _bound(text: np.ndarray, order: np.ndarray, wanted: np.ndarray, after: bool)
     return low
 
 
-def _slices(benchmark: DataFrame, item_col: str, text_col: str, slice_bytes: int) -> Iterator[list]:
+def _slices(benchmark: DataFrame, item_col: str, text_col: str, slice_bytes: int) -> Iterator[tuple[list, bool]]:
+    """Items and their texts, slice by slice, and whether it is the last slice."""
     items = benchmark.select(
         F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item_id"),
         F.col(text_col).cast("binary").alias("text"),
@@ -155,54 +161,70 @@ def _slices(benchmark: DataFrame, item_col: str, text_col: str, slice_bytes: int
     parts = size // slice_bytes + 1
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield [(r.item_id, bytes(r.text) if r.text is not None else None) for r in rows.toLocalIterator()]
+        yield [(r.item_id, bytes(r.text) if r.text is not None else None) for r in rows.toLocalIterator()], part == parts - 1
+
+
+def _search(text: Column, part: Broadcast) -> Column:
+    """struct(n_words, matches) of a text, for the items of one slice."""
+
+    @F.arrow_udf(MATCHES_DDL)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = part.value
+        number = known.numbers.get
+        for texts in batches:
+            counts, out, shard, held = [], [], [], 0
+            for t in texts:
+                words = words_of(t.as_py())
+                counts.append(len(words))
+                shard.append(np.fromiter(map(number, words, repeat(0)), np.int64, len(words)))
+                held += len(words)
+                if held >= SHARD_WORDS:
+                    out += known.search(shard)
+                    shard, held = [], 0
+            out += known.search(shard)
+            yield pa.array([{"n_words": n, "matches": m} for n, m in zip(counts, out)], MATCHES)
+
+    return run(text)
 
 
 def verbatim_matches(
-    text: Column,
+    docs: DataFrame,
     benchmark: DataFrame,
+    text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
     window_words: int = WINDOW_WORDS,
     slice_bytes: int = SLICE_BYTES,
-) -> Column:
-    """struct(n_words, matches) of a text: its words, and where benchmark items occur in it.
+) -> DataFrame:
+    """(row, n_words, matches): each document as a struct, its words, and where benchmark items occur in it.
 
     Each match has the word it starts at, its length in words and the item. An
     item shorter than a window matches as a whole; an item without words never
     does. Null or empty texts have no words. Items without an id appear under
-    the empty string. Other columns of either table are not read.
-    """
+    the empty string. Other columns of the benchmark are not read.
 
-    def search(part):
-        @F.arrow_udf(MATCHES_DDL)
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = part.value
-            number = known.numbers.get
-            for texts in batches:
-                counts, out, shard, held = [], [], [], 0
-                for t in texts:
-                    words = words_of(t.as_py())
-                    counts.append(len(words))
-                    shard.append(np.fromiter(map(number, words, repeat(0)), np.int64, len(words)))
-                    held += len(words)
-                    if held >= SHARD_WORDS:
-                        out += known.search(shard)
-                        shard, held = [], 0
-                out += known.search(shard)
-                yield pa.array([{"n_words": n, "matches": m} for n, m in zip(counts, out)], MATCHES)
-
-        return run(text.cast("binary"))
-
-    context = benchmark.sparkSession.sparkContext
-    parts = [
-        search(context.broadcast(BenchmarkSlice(items, window_words)))
-        for items in _slices(benchmark, item_col, item_text_col, slice_bytes)
-    ]
-    return F.struct(
-        parts[0]["n_words"].alias("n_words"),
-        F.concat(*[p["matches"] for p in parts]).alias("matches"),
-    )
+    Matches of all slices but the last are stored by the text they are in, so rows need
+    no id, and copies of a text share them.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = F.col("row")[text_col].cast("binary")
+    key = F.sha2(text, 256)
+    store, stored = Store.for_run(spark, "benchmark-matches"), []
+    for items, last in _slices(benchmark, item_col, item_text_col, slice_bytes):
+        part = spark.sparkContext.broadcast(BenchmarkSlice(items, window_words))
+        if last:
+            break
+        found = rows.select(key.alias("key"), _search(text, part)["matches"].alias("matches"))
+        stored.append(store.write(found.where(F.size("matches") > 0).dropDuplicates(["key"]), f"slice-{len(stored)}"))
+        part.unpersist()
+    found = rows.withColumn("found", _search(text, part))
+    matches = F.col("found.matches")
+    if stored:
+        earlier = reduce(DataFrame.union, stored).groupBy("key").agg(F.flatten(F.collect_list("matches")).alias("earlier"))
+        found = found.withColumn("key", key).join(earlier, "key", "left")
+        matches = F.concat(matches, F.coalesce("earlier", F.slice(matches, 1, 0)))
+    return found.select("row", "found.n_words", matches.alias("matches"))
 
 
 def words_covered(matches: Column) -> Column:
@@ -225,12 +247,12 @@ def contamination_report(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
 ) -> DataFrame:
     """Per document: its words, how many lie in benchmark passages, and the matches themselves."""
-    found = docs.select(F.col(id_col), verbatim_matches(F.col(text_col), benchmark, **options).alias("found"))
+    found = verbatim_matches(docs.select(id_col, text_col), benchmark, text_col, **options)
     return found.select(
-        id_col, "found.n_words", words_covered(F.col("found.matches")).alias("n_hit"), "found.matches"
+        F.col("row")[id_col].alias(id_col), "n_words", words_covered(F.col("matches")).alias("n_hit"), "matches"
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents in which no benchmark passage occurs, with all their columns."""
-    return docs.where(F.size(verbatim_matches(F.col(text_col), benchmark, **options)["matches"]) == 0)
+    return verbatim_matches(docs, benchmark, text_col, **options).where(F.size("matches") == 0).select("row.*")
