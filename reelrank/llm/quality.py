@@ -1,7 +1,7 @@
 """Document quality by co-training a text view and a page view.
 
-Two logistic regressions see different things: one the text (symbols, capitals,
-repetition, word lengths), the other what the page says about itself (source,
+Two logistic regressions see different things: one the text (its words and word pairs,
+symbols, capitals, repetition, word lengths), the other what the page says about itself (source,
 language, length). Both start from the labelled documents. Over several rounds
 each labels the documents it is sure about, and the other learns from these as
 well. In the end each view is calibrated on labelled documents that neither has
@@ -14,11 +14,13 @@ regressions where the rows are.
 from __future__ import annotations
 
 import operator
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -37,6 +39,8 @@ CALIBRATION = 4
 LEAST_SCORE = 0.5
 #: Places for hashed page features.
 PAGE_FEATURES = 4096
+#: Places for hashed words and word pairs.
+WORD_PLACES = 1 << 18
 VIEWS = ("text", "page")
 
 _UPPER = bytes(range(65, 91))
@@ -62,13 +66,57 @@ def text_features(text: bytes | None) -> list[float]:
     ]
 
 
-@F.arrow_udf(T.ArrayType(T.DoubleType()))
-def _text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        yield pa.array([text_features(t.as_py()) for t in texts], pa.list_(pa.float64()))
+def word_places(text: bytes | None) -> tuple[set[int], set[int]]:
+    """Hashed places of the text's words and of its pairs of neighbouring words, in lower case."""
+    words = (text or b"").lower().split()
+    pairs = map(zlib.crc32, words[1:], map(zlib.crc32, words))
+    return {zlib.crc32(w) % WORD_PLACES for w in words}, {p % WORD_PLACES for p in pairs}
 
 
-def _view_columns(docs: DataFrame, text: str, pages: list[str]) -> DataFrame:
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _all_places(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted(set.union(*word_places(t.as_py()))) for t in texts], pa.list_(pa.int32()))
+
+
+def learn_word_weights(rows: DataFrame, text: str, label: str) -> np.ndarray:
+    """How much likelier good documents have the word or pair of each place than poor ones, as log-odds.
+
+    Texts are dealt into two halves by their checksum, and each half has its own row of
+    weights. A text is judged by those of the other half, so never by its own label. A half
+    without both kinds of documents has only zeros. The driver gets two counts a place.
+    """
+    content = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    labelled = rows.select((F.crc32(content) % 2).alias("half"), F.col(label).alias("label"), content.alias("text"))
+    sizes = np.zeros((2, 2))
+    for r in labelled.groupBy("half", "label").count().collect():
+        sizes[r.half, int(r.label)] = r["count"]
+    places = labelled.select("half", "label", F.explode(_all_places("text")).alias("place"))
+    counts = places.groupBy("half", "place").agg(F.count_if(F.col("label") == 0).alias("poor"), F.count_if(F.col("label") == 1).alias("good"))
+    found = counts.toPandas()
+    having = np.zeros((2, WORD_PLACES, 2))
+    having[found["half"], found["place"]] = found[["poor", "good"]]
+    odds = (having + 1) / (sizes[:, None] + 2)
+    return np.where(sizes.all(axis=1)[:, None], np.log(odds[..., 1] / odds[..., 0]), 0).astype(np.float32)
+
+
+def _text_view(text: Column, weights: Broadcast) -> Column:
+    """Features of how a text looks, then the mean and least weight of its words and of its pairs."""
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            out = []
+            for t in texts:
+                content = t.as_py() or b""
+                known = weights.value[1 - zlib.crc32(content) % 2]
+                told = [known[list(places)] if places else np.zeros(1) for places in word_places(content)]
+                out.append(text_features(content) + [float(x) for w in told for x in (w.mean() * 10, w.min())])
+            yield pa.array(out, pa.list_(pa.float64()))
+
+    return features(text.cast("binary"))
+
+
+def _view_columns(docs: DataFrame, text: str, pages: list[str], weights: Broadcast) -> DataFrame:
     """``docs`` as one column, ``row``, beside the vectors of both views.
 
     The row is a struct, so its columns can have any name. Page columns that are
@@ -81,7 +129,7 @@ def _view_columns(docs: DataFrame, text: str, pages: list[str]) -> DataFrame:
     ]
     named = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        array_to_vector(_text_features(F.col(text).cast("binary"))).alias("text_view"),
+        array_to_vector(_text_view(F.col(text), weights)).alias("text_view"),
         *[F.coalesce(c, F.lit("")).alias(f"page_{i}") for i, c in enumerate(shown)],
     )
     hasher = FeatureHasher(
@@ -111,10 +159,11 @@ class QualityModel:
     prior: float
     text: str
     pages: list[str]
+    weights: Broadcast
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(row, text_score, page_score, score): each document as a struct, with its probabilities."""
-        return self.score_views(_view_columns(docs, self.text, self.pages)).drop("text_view", "page_view")
+        return self.score_views(_view_columns(docs, self.text, self.pages, self.weights)).drop("text_view", "page_view")
 
     def score_views(self, rows: DataFrame) -> DataFrame:
         total: Column = F.lit(-self.prior)
@@ -147,13 +196,16 @@ def fit_quality_model(
         .groupBy(F.col(id_col).alias("label_id"))
         .agg(F.max(label_col).cast("double").alias("label"))
     )
-    views = _view_columns(docs.select(id_col, text, *pages), text, list(pages))
+    set_aside = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION)) == 0
+    taught = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(known, F.col("id") == F.col("label_id"))
+    weights = docs.sparkSession.sparkContext.broadcast(learn_word_weights(taught.where(~set_aside), "text", "label"))
+    views = _view_columns(docs.select(id_col, text, *pages), text, list(pages), weights)
     rows = store.write(
         views.withColumn("id", F.col(f"row.{id_col}")).drop("row").join(known, F.col("id") == F.col("label_id"), "left")
         .drop("label_id"),
         "views",
     )
-    aside = F.col("label").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(CALIBRATION)) == 0)
+    aside = F.col("label").isNotNull() & set_aside
     counts = {(r.aside, r.label): r["count"] for r in rows.dropna(subset="label").groupBy(aside.alias("aside"), "label").count().collect()}
     good, bad = (sum(n for (_, y), n in counts.items() if y == label) for label in (1.0, 0.0))
     if not good or not bad:
@@ -177,7 +229,7 @@ def fit_quality_model(
         told = _logit(check, view, models[view]).withColumn("one", array_to_vector(F.array(f"{view}_logit")))
         fitted = _fit(told, "one", "label")
         calibration[view] = (float(fitted.coefficients[0]), float(fitted.intercept))
-    return QualityModel(models, calibration, float(np.log(good / bad)), text, list(pages)), rows
+    return QualityModel(models, calibration, float(np.log(good / bad)), text, list(pages), weights), rows
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
