@@ -40,7 +40,9 @@ LEAST_SCORE = 0.5
 #: Places for hashed page features.
 PAGE_FEATURES = 4096
 #: Places for hashed words and word pairs.
-WORD_PLACES = 1 << 18
+WORD_PLACES = 1 << 17
+#: Weights of words are learned from this many labelled documents at most.
+WORD_DOCUMENTS = 20_000
 VIEWS = ("text", "page")
 
 _UPPER = bytes(range(65, 91))
@@ -92,9 +94,9 @@ def learn_word_weights(rows: DataFrame, text: str, label: str) -> np.ndarray:
         sizes[r.half, int(r.label)] = r["count"]
     places = labelled.select("half", "label", F.explode(_all_places("text")).alias("place"))
     counts = places.groupBy("half", "place").agg(F.count_if(F.col("label") == 0).alias("poor"), F.count_if(F.col("label") == 1).alias("good"))
-    found = counts.toPandas()
+    half, place, poor, good = (c.to_numpy() for c in counts.toArrow().columns)
     having = np.zeros((2, WORD_PLACES, 2))
-    having[found["half"], found["place"]] = found[["poor", "good"]]
+    having[half, place] = np.stack([poor, good], axis=1)
     odds = (having + 1) / (sizes[:, None] + 2)
     return np.where(sizes.all(axis=1)[:, None], np.log(odds[..., 1] / odds[..., 0]), 0).astype(np.float32)
 
@@ -197,8 +199,10 @@ def fit_quality_model(
         .agg(F.max(label_col).cast("double").alias("label"))
     )
     set_aside = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION)) == 0
-    taught = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(known, F.col("id") == F.col("label_id"))
-    weights = docs.sparkSession.sparkContext.broadcast(learn_word_weights(taught.where(~set_aside), "text", "label"))
+    sample = known.withColumnRenamed("label_id", "id").where(~set_aside).orderBy(F.xxhash64("id"), "id").limit(WORD_DOCUMENTS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
+    learned = learn_word_weights(store.write(texts, "labelled_texts"), "text", "label")
+    weights = docs.sparkSession.sparkContext.broadcast(learned)
     views = _view_columns(docs.select(id_col, text, *pages), text, list(pages), weights)
     rows = store.write(
         views.withColumn("id", F.col(f"row.{id_col}")).drop("row").join(known, F.col("id") == F.col("label_id"), "left")
