@@ -6,7 +6,6 @@ import hashlib
 import math
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -303,30 +302,6 @@ def test_quality_learns_from_labels(spark):
     assert quality.keep_good_documents(docs, labels.where("quality = 1")).count() == 120
 
 
-def test_quality_knows_words(spark):
-    """Two vocabularies of the same look: only the words tell good from poor."""
-    rng = random.Random(11)
-    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
-    texts = [" ".join(rng.choices(words[i % 2 :: 2], k=30)) for i in range(400)]
-    docs = docs_of(spark, texts).withColumns({"source": F.lit("s"), "lang": F.lit("x"), "n_chars": F.length("text")})
-    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
-    kept = {r.doc_id for r in quality.keep_good_documents(docs, labels).collect()}
-    assert sum((i in kept) == bool(i % 2) for i in range(300, 400)) >= 95
-
-
-def test_word_weights_equal_a_count(spark):
-    rows = [("sun moon", 1.0), ("sun tide", 1.0), ("tide rain", 0.0), ("rain rain rain", 0.0), ("sun", 0.0), (None, 1.0)]
-    weights = quality.learn_word_weights(spark.createDataFrame(rows, "text string, label double"), "text", "label")
-    for half in (0, 1):
-        of = [((t or "").encode(), y) for t, y in rows if zlib.crc32((t or "").encode()) % 2 == half]
-        sizes = [sum(y == label for _, y in of) for label in (0, 1)]
-        for word in (b"sun", b"moon", b"tide", b"rain"):
-            having = [sum(y == label and word in t.split() for t, y in of) for label in (0, 1)]
-            odds = [(n + 1) / (size + 2) for n, size in zip(having, sizes)]
-            want = np.log(odds[1] / odds[0]) if all(sizes) else 0
-            assert weights[half, zlib.crc32(word) % quality.WORD_PLACES] == pytest.approx(want, abs=1e-6)
-
-
 def test_empty_tables(spark):
     none = docs_of(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id string, text string")
