@@ -70,6 +70,21 @@ def prefix_length(n_rows: int, target: int = BUCKET_TARGET_ROWS) -> int:
     return max(1, math.ceil(math.log(n_rows / target, 16)) + 1)
 
 
+def _bucket_offsets(hashed: DataFrame, stratum_col: str) -> DataFrame:
+    """Rows in the buckets before each (``_offset``) and in its whole stratum (``stratum_n``)."""
+    sizes = hashed.groupBy(stratum_col, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
+    before = Window.partitionBy(stratum_col).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    whole = Window.partitionBy(stratum_col)
+    return sizes.select(
+        stratum_col,
+        "_bucket",
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_bn").over(whole).alias("stratum_n"),
+    )
+
+
 def rank_within_strata(
     df: DataFrame,
     stratum_col: str,
@@ -85,17 +100,7 @@ def rank_within_strata(
     hashed = df.withColumn("_h", hash_order_key(seed, key_cols)).withColumn(
         "_bucket", F.substring(F.col("_h"), 1, plen)
     )
-    sizes = hashed.groupBy(stratum_col, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    before = Window.partitionBy(stratum_col).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    whole = Window.partitionBy(stratum_col)
-    offsets = sizes.select(
-        stratum_col,
-        "_bucket",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bn").over(whole).alias("stratum_n"),
-    )
+    offsets = _bucket_offsets(hashed, stratum_col)
     in_bucket = Window.partitionBy(stratum_col, "_bucket").orderBy(
         "_h", *[F.col(c) for c in key_cols]
     )
@@ -114,15 +119,31 @@ def stratified_holdout(ratings: DataFrame, seed: int = 1, p: float = 0.1) -> Dat
     first ``ceil(p * n)`` ranks of a stratum of ``n`` rows, else 'train').
     """
     breaks, n = stratum_breaks(ratings)
-    with_stratum = ratings.withColumn("stratum", stratum_of(F.col("rating"), breaks))
-    ranked = rank_within_strata(with_stratum, "stratum", seed, n)
+    hashed = (
+        ratings.withColumn("stratum", stratum_of(F.col("rating"), breaks))
+        .withColumn("_h", hash_order_key(seed))
+        .withColumn("_bucket", F.substring("_h", 1, prefix_length(n)))
+    )
     # Exact decimal arithmetic: ceil(0.1 * 30) must be 3, which binary
     # floating point would round up to 4.
     share = F.lit(Decimal(repr(float(p))))
-    in_holdout = F.col("rank") <= F.ceil(share * F.col("stratum_n"))
-    return ranked.withColumn(
-        "split", F.when(in_holdout, F.lit("holdout")).otherwise(F.lit("train"))
-    ).drop("rank", "stratum_n")
+    # One bucket of each stratum holds the last holdout rank. Buckets before it are
+    # holdout and those after it are not, so only its own rows are ranked.
+    cut = (
+        _bucket_offsets(hashed, "stratum")
+        .withColumn("_wanted", F.ceil(share * F.col("stratum_n")))
+        .where("_offset < _wanted")
+        .groupBy("stratum", "_wanted")
+        .agg(F.max("_bucket").alias("_cut"), F.max("_offset").alias("_before"))
+    )
+    placed = hashed.join(F.broadcast(cut), "stratum", "left")
+    split = F.when(F.col("_in_holdout"), F.lit("holdout")).otherwise(F.lit("train")).alias("split")
+    columns = ["stratum", *ratings.columns, split]
+    at_cut = F.col("_bucket").eqNullSafe(F.col("_cut"))
+    whole = placed.where(~at_cut).withColumn("_in_holdout", F.col("_bucket") < F.col("_cut")).select(*columns)
+    order = Window.partitionBy("stratum").orderBy("_h", *KEY)
+    ranked = placed.where(at_cut).withColumn("_rank", F.col("_before") + F.row_number().over(order))
+    return whole.unionByName(ranked.withColumn("_in_holdout", F.col("_rank") <= F.col("_wanted")).select(*columns))
 
 
 def stratified_kfold(train: DataFrame, seed: int = 2019, k: int = 10) -> DataFrame:
