@@ -25,3 +25,10 @@ def test_holdout_ranks_only_the_rows_at_the_cut(spark, monkeypatch):
 
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"<=> _cut#", plan.split("row_number()", 1)[1])
+
+
+def test_ranks_shuffle_no_hashes(spark):
+    rows = spark.createDataFrame([(u, m, float(m % 5 + 1)) for u in range(9) for m in range(8)], "user_id long, movie_id long, rating double")
+    plan = split.stratified_kfold(rows)._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression") :].split("\n", 1)[1].split("Aggregate")[0]
+    assert "_h#" not in shuffled
