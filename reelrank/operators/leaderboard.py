@@ -46,8 +46,12 @@ LEADERBOARD_SCHEMA = "model_no int, method string, rmse double, n_scored bigint"
 
 
 def with_movie_age(rows: DataFrame) -> DataFrame:
-    """Add ``movie_age``: UTC year of ``ts`` minus the title's release year."""
-    return rows.withColumn("movie_age", (utc_year(F.col("ts")) - release_year(F.col("title"))).cast("int"))
+    """Add ``movie_age``: UTC year of ``ts`` minus the title's release year.
+
+    Rows that carry ``release_year`` don't have their titles parsed again.
+    """
+    released = F.col("release_year") if "release_year" in rows.columns else release_year(F.col("title"))
+    return rows.withColumn("movie_age", (utc_year(F.col("ts")) - released).cast("int"))
 
 
 def predict_with_models(

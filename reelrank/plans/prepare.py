@@ -10,8 +10,8 @@ from:
    as a table, so the repair's several reads don't rank the rows again);
 4. move holdout rows whose user or movie is unseen in training into
    training;
-5. attach the raw catalogue title and genres (left join, so uncatalogued
-   movies stay) and write one table partitioned by ``split``, so a reader of
+5. attach the raw catalogue title and genres and the release year (left join, so
+   uncatalogued movies stay) and write one table partitioned by ``split``, so a reader of
    either side prunes the other's files.
 
 Each written table is read back, which cuts the lineage and means a lost
@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.titles import release_year
 from reelrank.operators.cleaning import current_ratings, validate_rating_events
 from reelrank.operators.split import cold_start_repair, stratified_holdout
 from reelrank.sources.tables import movie_catalog, rating_events, table_path
@@ -58,15 +59,15 @@ class PreparedSplit:
         return self.table.select(*SPLIT_COLUMNS)
 
 
-def enrich_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Left join of ratings to the catalogue's raw title and genres.
+def enrich_ratings(ratings: DataFrame, catalog: DataFrame, columns: tuple[str, ...] = ("title", "genres")) -> DataFrame:
+    """Left join of ratings to the catalogue's ``columns``, by default the raw title and genres.
 
     The catalogue key is unique, so no rating is lost or repeated. Adaptive
     execution broadcasts the catalogue when its measured size is small and
     otherwise sort-merges with skew splitting of hot movies.
     """
-    joined = ratings.join(catalog.select("movie_id", "title", "genres"), "movie_id", "left")
-    return joined.select(*ratings.columns, "title", "genres")
+    joined = ratings.join(catalog.select("movie_id", *columns), "movie_id", "left")
+    return joined.select(*ratings.columns, *columns)
 
 
 def build_split(
@@ -81,9 +82,11 @@ def build_split(
         stratified_holdout(ratings, seed=seed, p=p), "assigned", partition_by=["split"]
     )
     repaired = cold_start_repair(assigned.drop("stratum"))
-    enriched = enrich_ratings(repaired, movie_catalog(spark, data_dir))
+    # Titles are parsed here, once for each movie, and not by every reader for each rating.
+    catalog = movie_catalog(spark, data_dir).withColumn("release_year", release_year(F.col("title")))
+    enriched = enrich_ratings(repaired, catalog, ("title", "genres", "release_year"))
     table = store.write(
-        enriched.select(*SPLIT_COLUMNS, "moved"), "train_holdout", partition_by=["split"]
+        enriched.select(*SPLIT_COLUMNS, "moved", "release_year"), "train_holdout", partition_by=["split"]
     )
     return PreparedSplit(store, quarantine, ratings, assigned, table)
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from reelrank.functions.titles import clean_title, release_year
 from reelrank.operators.bias import fit_bias_model
 from reelrank.operators.cleaning import current_ratings, validate_rating_events
+from reelrank.operators.leaderboard import with_movie_age
 from reelrank.operators.split import (
     cold_start_repair,
     fold_cold_start_repair,
     stratified_holdout,
     stratified_kfold,
 )
+from reelrank.plans.prepare import prepared_split
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
@@ -180,3 +182,8 @@ def test_genre_set_cleans_odd_lists(spark):
         ["(no genres listed)"],
         ["drama"],
     ]
+
+
+def test_movie_ages_need_no_title_parsing_for_each_rating(spark, sf0001):
+    plan = with_movie_age(prepared_split(spark, sf0001).train)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan.upper() and "regexp" not in plan
