@@ -43,11 +43,12 @@ def enrich_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written feature table: split ratings with date, title and genre rows."""
-    prep = prepared_split(spark, data_dir)
-    feats = FT.rating_features(prep.split_rows())
-    return Store.for_run(spark, "rating_features").write(
-        feats, "rating_features", partition_by=["split"]
-    ).select(
+    feats = FT.rating_features(prepared_split(spark, data_dir).split_rows())
+    store = Store.for_run(spark, "rating_features")
+    # One write for each split: a write that tells them apart by itself sorts all rows first.
+    for split in ("train", "holdout"):
+        store.write(feats.where(F.col("split") == split).drop("split"), f"rating_features/split={split}")
+    return store.read("rating_features").select(
         "user_id", "movie_id", "rating", "ts", "split", "rated_at", "rating_year",
         "rating_month", "title", "release_year", "movie_age", "genres", "position", "genre",
     )

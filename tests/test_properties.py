@@ -17,7 +17,9 @@ from reelrank.operators.split import (
     stratified_holdout,
     stratified_kfold,
 )
+from reelrank.plans.features import rating_features
 from reelrank.plans.prepare import prepared_split
+from reelrank.store import Store
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
@@ -187,3 +189,16 @@ def test_genre_set_cleans_odd_lists(spark):
 def test_movie_ages_need_no_title_parsing_for_each_rating(spark, sf0001):
     plan = with_movie_age(prepared_split(spark, sf0001).train)._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" not in plan.upper() and "regexp" not in plan
+
+
+def test_features_are_written_without_sorting_them_by_split(spark, sf0001, monkeypatch):
+    prepared_split(spark, sf0001)
+    write, sorted_by = Store.write, []
+
+    def watched(self, df, name, partition_by=None, sort_by=None):
+        sorted_by.append(partition_by or sort_by)
+        return write(self, df, name, partition_by, sort_by)
+
+    monkeypatch.setattr(Store, "write", watched)
+    splits = {r["split"] for r in rating_features(spark, sf0001).select("split").distinct().collect()}
+    assert splits == {"train", "holdout"} and sorted_by and not any(sorted_by)
