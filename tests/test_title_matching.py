@@ -52,3 +52,9 @@ def test_comparable_titles(spark):
     names = [" Matrix,  The ", "The Matrix", "THE  MATRIX", None, ""]
     rows = spark.createDataFrame([(n,) for n in names], "name string").select(comparable_title(F.col("name")))
     assert [r[0] for r in rows.collect()] == ["the matrix"] * 3 + [None, ""]
+
+
+def test_pieces_are_not_collected_in_memory(spark):
+    titles = spark.createDataFrame([(1, "a title " * 50, 1990)], "movie_id long, title string, release_year int")
+    plan = match_titles(titles, titles)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "letters" in line]
