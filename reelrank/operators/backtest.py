@@ -6,87 +6,125 @@ of mind never reach an earlier fit.
 
 All years are fitted together. A rating is known from the first year that begins
 after its arrival until a newer one of the same pair is, so it is kept once with that
-span of years and only counted once per year inside partial aggregates. User effects
-are worked out only for users who rate in the year.
+span of years. Movies' effects of all years come from counts by span. Ratings then meet
+them in one shuffle by user, and a task works out its users' effects and errors in every
+year over arrays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.time import utc_year
 from reelrank.operators.bias import shrunk
 from reelrank.operators.cleaning import accepted_rating_events
-from reelrank.operators.metrics import rmse_from_sums, squared_error
+from reelrank.operators.fold_fits import whole_users
+from reelrank.operators.metrics import rmse_from_sums
+from reelrank.operators.tuning import with_movies_by_user
+from reelrank.store import Store
 
 NO_END = 10_000
+ERRORS = "year int, n_scored long, mean_sse double, sse double"
+
 
+def known_and_tested(accepted: DataFrame) -> DataFrame:
+    """Ratings as they were known, and as they are tested: ``user_id, movie_id, rating, known_from, known_to``.
 
-def known_spans(accepted: DataFrame) -> DataFrame:
-    """Each rating with the years at whose start it is the newest known of its pair: ``known_from`` up to ``known_to``."""
-    newest = F.max(F.struct("ts", "received_at", "rating"))
+    A known rating was the newest of its pair at the start of the years from
+    ``known_from`` up to ``known_to``. A test row has its own year as both.
+    """
+    # Dealt by pair once, for all that follows.
+    events = accepted.select("user_id", "movie_id", "rating", "ts", "received_at").repartition("user_id", "movie_id")
+    newest = F.max(F.struct("ts", "received_at", "rating")).alias("best")
     arrived = utc_year(F.unix_seconds("received_at")) + 1
-    by_year = accepted.groupBy("user_id", "movie_id", arrived.alias("known_from")).agg(newest.alias("best"))
     pair = Window.partitionBy("user_id", "movie_id").orderBy("known_from")
-    return by_year.select(
+    known = events.groupBy("user_id", "movie_id", arrived.alias("known_from")).agg(newest).select(
         "user_id",
         "movie_id",
         F.max("best").over(pair)["rating"].alias("rating"),
         "known_from",
         F.coalesce(F.lead("known_from").over(pair), F.lit(NO_END)).alias("known_to"),
     )
+    tested = events.groupBy("user_id", "movie_id", utc_year(F.col("ts")).alias("year")).agg(newest)
+    return known.unionByName(
+        tested.select("user_id", "movie_id", "best.rating", F.col("year").alias("known_from"), F.col("year").alias("known_to"))
+    )
 
 
-def _known_in(years: Column) -> Column:
-    return F.explode(F.filter(years, lambda y: (y >= F.col("known_from")) & (y < F.col("known_to")))).alias("year")
-
-
-def yearly_backtest(events: DataFrame, penalty: float) -> DataFrame:
+def _by_year(value: str, years: list[int]) -> Column:
+    """Sums of ``value`` over what was known at the start of each year."""
+    known = [(F.col("known_from") <= y) & (F.col("known_to") > y) for y in years]
+    return F.array(*[F.sum(F.when(k, F.col(value)).otherwise(F.lit(0))) for k in known]).alias(value)
+
+
+def _user_errors(batches: Iterable[pa.RecordBatch], years: list[int], mu: np.ndarray, penalty: float) -> Iterator[pa.RecordBatch]:
+    """``ERRORS`` of the test rows of each year; ``b_i`` is NaN in years that know no rating of the movie."""
+    scored, errors = np.zeros(len(years), np.int64), np.zeros((2, len(years)))
+    for rows in whole_users(batches):
+        user, rating, begin, end = (rows.column(c).to_numpy() for c in ("user_id", "rating", "known_from", "known_to"))
+        b_i = rows.column("b_i").flatten().to_numpy().reshape(-1, len(years)).T
+        starts = np.flatnonzero(np.append(True, user[1:] != user[:-1]))
+        number = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(user))))
+        tested = begin == end
+        for k, year in enumerate(years):
+            tests = np.flatnonzero(tested & (begin == year))
+            if not len(tests):
+                continue
+            asked = np.zeros(len(starts), bool)
+            asked[number[tests]] = True
+            known = np.flatnonzero((begin <= year) & (end > year) & asked[number])
+            n_u = np.bincount(number[known], minlength=len(starts))
+            above = np.bincount(number[known], rating[known] - mu[k] - b_i[k, known], len(starts))
+            b_u = above / np.where(n_u > 0, n_u + penalty, 1.0)
+            tests = tests[(n_u[number[tests]] > 0) & ~np.isnan(b_i[k, tests])]
+            left = rating[tests] - mu[k]
+            scored[k] += len(tests)
+            errors[0, k] += (left**2).sum()
+            errors[1, k] += ((left - b_i[k, tests] - b_u[number[tests]]) ** 2).sum()
+    columns = [np.array(years, np.int32), scored, *errors]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["year", "n_scored", "mean_sse", "sse"])
+
+
+def yearly_backtest(events: DataFrame, penalty: float, store: Store) -> DataFrame:
     """One row per year with ratings: sizes of training and test, and the errors of the mean and of the model.
 
     ``events`` is the raw rating feed. Test rows whose user or movie has no training
     row aren't scored; without scored rows both errors are null.
     """
-    accepted = accepted_rating_events(events).withColumn("year", utc_year(F.col("ts")))
-    years = sorted(r["year"] for r in accepted.select("year").distinct().collect())
-    tests = accepted.groupBy("year", "user_id", "movie_id").agg(
-        F.max(F.struct("ts", "received_at", "rating"))["rating"].alias("rating")
-    )
-    spans = known_spans(accepted)
-
-    movies = (
-        spans.select("movie_id", "rating", _known_in(F.array(*map(F.lit, years)).cast("array<int>")))
-        .groupBy("year", "movie_id")
-        .agg(F.count("*").alias("n_i"), F.sum("rating").alias("stars"))
-    )
-    means = movies.groupBy("year").agg(F.sum("n_i").alias("n_train"), (F.sum("stars") / F.sum("n_i")).alias("mu"))
-    b_i = shrunk(F.col("stars") - F.col("n_i") * F.col("mu"), F.col("n_i"), penalty)
-    movies = movies.join(F.broadcast(means), "year").select("year", "movie_id", "mu", b_i.alias("b_i"))
-
-    testing = tests.groupBy("user_id").agg(F.collect_set("year").alias("years"))
-    users = (
-        spans.join(testing, "user_id")
-        .select("user_id", "movie_id", "rating", _known_in(F.col("years")))
-        .join(movies, ["year", "movie_id"])
-        .groupBy("year", "user_id")
-        .agg(shrunk(F.sum(F.col("rating") - F.col("mu") - F.col("b_i")), F.count("*"), penalty).alias("b_u"))
-    )
-
-    scored = tests.join(movies, ["year", "movie_id"], "left").join(users, ["year", "user_id"], "left")
-    known = F.col("b_i").isNotNull() & F.col("b_u").isNotNull()
-    prediction = F.col("mu") + F.col("b_i") + F.col("b_u")
-    errors = scored.groupBy("year").agg(
-        F.count("*").alias("n_test"),
-        F.count(F.when(known, 1)).alias("n_scored"),
-        F.sum(F.when(known, squared_error(F.col("rating"), F.col("mu")))).alias("mean_sse"),
-        F.sum(F.when(known, squared_error(F.col("rating"), prediction))).alias("sse"),
-    )
-    return errors.join(F.broadcast(means), "year", "left").select(
+    spark = events.sparkSession
+    rows = store.write(known_and_tested(accepted_rating_events(events)), "known_and_tested")
+    tests = rows.where("known_from = known_to").groupBy("known_from").count().orderBy("known_from").collect()
+    years = [r["known_from"] for r in tests]
+    sizes = "year int, n_train long, n_test long"
+    if not years:
+        return spark.createDataFrame([], f"{sizes}, n_scored long, mean_rmse double, rmse double")
+
+    spans = rows.where("known_from < known_to").groupBy("movie_id", "known_from", "known_to")
+    spans = spans.agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    sums = [_by_year("n", years), _by_year("stars", years)]
+    n_train, stars = spans.agg(*sums).first()
+    mu = np.array([s / n if n else np.nan for n, s in zip(n_train, stars)])
+    n_i, above = F.col("n"), F.col("stars")
+    b_i = [
+        F.when(n_i[k] > 0, shrunk(above[k] - n_i[k] * F.lit(float(mu[k])), n_i[k], penalty)).otherwise(F.lit(float("nan")))
+        for k in range(len(years))
+    ]
+    movies = spans.groupBy("movie_id").agg(*sums).select("movie_id", F.array(*b_i).alias("b_i"))
+
+    asked = with_movies_by_user(rows.where("user_id IS NOT NULL AND movie_id IS NOT NULL"), movies)
+    errors = asked.mapInArrow(lambda batches: _user_errors(batches, years, mu, penalty), ERRORS)
+    errors = errors.groupBy("year").agg(*[F.sum(c).alias(c) for c in ("n_scored", "mean_sse", "sse")])
+    found = spark.createDataFrame([(y, n, r["count"]) for y, n, r in zip(years, n_train, tests)], sizes)
+    return found.join(F.broadcast(errors), "year", "left").select(
         "year",
-        F.coalesce("n_train", F.lit(0)).alias("n_train"),
+        "n_train",
         "n_test",
-        "n_scored",
+        F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
         rmse_from_sums(F.col("mean_sse"), F.col("n_scored")).alias("mean_rmse"),
         rmse_from_sums(F.col("sse"), F.col("n_scored")).alias("rmse"),
     )

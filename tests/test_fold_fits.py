@@ -10,6 +10,7 @@ import pytest
 from reelrank.operators.bias import Penalty
 from reelrank.operators.fold_fits import whole_users
 from reelrank.operators.tuning import cross_validate, shared_sweep, user_genre_sweep
+from reelrank.plans.models import yearly_backtest
 
 
 def exchanges(df) -> list[str]:
@@ -42,6 +43,10 @@ def test_sweeps_shuffle_ratings_once_by_user(spark, folds):
         assert sum("user_id" in keys for keys in exchanges(sweep)) == 1
 
 
+def test_backtest_shuffles_ratings_once_by_user(spark, sf0001):
+    assert sum("user_id" in keys for keys in exchanges(yearly_backtest(spark, sf0001))) == 1
+
+
 def test_sweep_errors_do_not_depend_on_batches(spark, folds):
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
     want = sorted(cross_validate(folds, shared_sweep(0.5), 3).collect())
