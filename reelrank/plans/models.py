@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import GENRE_SET_SQL, genre_count, genre_set
 from reelrank.functions.time import utc_year
 from reelrank.operators import backtest, leaderboard
-from reelrank.operators.bias import BiasModel, fit_bias_model, fit_group_effect, fit_mu, movie_stats
+from reelrank.operators.bias import BiasModel, fit_bias_model, fit_group_effect, fit_mu, movie_stats, shrunk
 from reelrank.functions.titles import release_year_sql
 from reelrank.operators.joint_effects import fit_joint_effects
 from reelrank.operators.leaderboard import compare_models, leaderboard_sql, with_movie_age
@@ -235,6 +235,26 @@ YEAR_PENALTY = 25.0
 YEAR_EFFECT_METHOD = "Regularized Movie + User + Rating Year Effect Model"
 
 
+def year_effects(model: BiasModel, train: DataFrame) -> DataFrame:
+    """``rating_year, b_t``: the shrunk sum of what ``model`` leaves of a year's training ratings.
+
+    Ratings are counted by year and movie, and by year and user, before they meet the
+    effects, so the joins shuffle these counts and no rating.
+    """
+    rows = train.select(utc_year(F.col("ts")).alias("rating_year"), "user_id", "movie_id", "rating")
+    above_mean = F.sum(F.col("rating") - F.lit(model.mu)).alias("above")
+    by_movie = rows.groupBy("rating_year", "movie_id").agg(F.count(F.lit(1)).alias("n"), above_mean)
+    by_user = rows.groupBy("rating_year", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    left = by_movie.join(model.movie_effects, "movie_id").select(
+        "rating_year", "n", (F.col("above") - F.col("n") * F.col("b_i")).alias("left")
+    )
+    taken = by_user.join(model.user_effects, "user_id").select(
+        "rating_year", F.lit(0).cast("long").alias("n"), (-F.col("n") * F.col("b_u")).alias("left")
+    )
+    total = left.unionByName(taken).groupBy("rating_year")
+    return total.agg(shrunk(F.sum("left"), F.sum("n"), YEAR_PENALTY).alias("b_t"))
+
+
 def rating_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 6 plus a shrunk effect of the UTC year in which a rating was given.
 
@@ -245,13 +265,7 @@ def rating_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prep = prepared_split(spark, data_dir)
     model = fit_bias_model(prep.train, SHARED_PENALTY, SHARED_PENALTY)
-    year = utc_year(F.col("ts")).alias("rating_year")
-    resid = model.transform(prep.train.select(*RATING_KEY, "ts")).select(
-        year, (F.col("rating") - F.col("prediction")).alias("residual")
-    )
-    years = resid.groupBy("rating_year").agg(
-        (F.sum("residual") / (F.count(F.lit(1)) + F.lit(YEAR_PENALTY))).alias("b_t")
-    )
+    years = year_effects(model, prep.train)
     scored = (
         model.transform(prep.holdout.select(*RATING_KEY, "ts"))
         .withColumn("rating_year", utc_year(F.col("ts")))
