@@ -16,6 +16,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,23 @@ UNDETERMINED = "und"
 
 #: Fractions, superscripts and the like, which are word characters but no letters.
 NUMERALS = "".join(c for c in map(chr, range(0x80, 0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+#: Takes numerals for letters, but is many times faster.
+LETTERS_OR_NUMERALS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    words = LETTERS_OR_NUMERALS.findall(text.lower()) if text else []
+    if not words or "".join(words).isalpha():
+        return words
+    return [part for word in words for part in ([word] if word.isalpha() else LETTERS.findall(word))]
 
 
 def word_features(word: str) -> list[str]:
     """Letter n-grams of a word with its edges marked, longer affixes, and the word."""
     edged = f"^{word}$"
-    found = [edged[i : i + n] for n in (1, 2, 3) for i in range(len(edged) - n + 1)]
+    pairs = list(map(add, edged, edged[1:]))
+    found = [*edged, *pairs, *map(add, pairs, edged[2:])]
     found += [f"<{word[:n]}" for n in (3, 4) if len(word) > n]
     found += [f">{word[-n:]}" for n in (3, 4) if len(word) > n]
     found.append(f"={word}")
@@ -99,15 +106,19 @@ class LanguageModel:
             self.known, self.evidence = {}, np.zeros((0, len(self.labels)))
         new = list(set(words).difference(self.known))
         if new:
-            number = self.features.get
-            rows = [[n for f in word_features(w) if (n := number(f)) is not None] for w in new]
-            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-            flat = self.weights[np.fromiter((n for r in rows for n in r), np.int64, sizes.sum())]
+            number, unknown = self.features.get, len(self.features)
+            found, ends = array("q"), array("q")
+            for word in new:
+                found.extend([number(f, unknown) for f in word_features(word)])
+                ends.append(len(found))
+            weights = np.concatenate([self.weights, np.zeros((1, len(self.labels)))])
+            flat = weights[np.frombuffer(found, np.int64)]
             totals = np.concatenate([np.zeros((1, len(self.labels))), np.cumsum(flat, axis=0)])
-            ends = np.cumsum(sizes)
+            ends = np.frombuffer(ends, np.int64)
+            starts = np.append(0, ends[:-1])
             first = len(self.evidence)
             self.known.update(zip(new, range(first, first + len(new))))
-            self.evidence = np.concatenate([self.evidence, totals[ends] - totals[ends - sizes]])
+            self.evidence = np.concatenate([self.evidence, totals[ends] - totals[starts]])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def label(self, documents: list[list[str]]) -> list[np.ndarray]:
